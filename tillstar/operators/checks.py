@@ -81,7 +81,7 @@ def check_lengths(tables: dict[str, DataFrame]) -> DataFrame:
                             [trimmed_length(F.col(c)) > n for c, n in limits.items()]))
             .select(F.lit(table).alias("table_name"), key_text(table).alias("key_value"),
                     F.explode(over).alias("_v"))
-            .select("table_name", "key_value", "_v.column_name", F.col("_v.length").cast("int")))
+            .select("table_name", "key_value", "_v.column_name", F.col("_v.length").cast("int").alias("length")))
     return _union(frames)
 
 

@@ -424,3 +424,20 @@ def csv_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     csv_lines.malformed_records(lines).write.parquet(f"{base}/quarantine")
     csv_lines.ingest(lines).write.parquet(f"{base}/records")
     return spark.read.parquet(f"{base}/records")
+
+
+# ---- models -------------------------------------------------------------------------
+
+def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed records (well-formed, first copies) with blank categories predicted."""
+    from tillstar.plans.imputation import impute_categories
+    rows = cleaning.first_copies(read_feed(spark, data_dir))
+    return impute_categories(rows)
+
+
+def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twelve months of revenue per channel after the warehouse's last month."""
+    from tillstar.plans.forecast import forecast_monthly_revenue
+    s = _star(spark, data_dir)
+    monthly = reports.revenue_by_year_month_channel(s["sales_fact"], s["date_dim"], s["retailer_dim"])
+    return forecast_monthly_revenue(monthly)
