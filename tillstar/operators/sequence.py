@@ -31,7 +31,8 @@ def number_rows(df: DataFrame, order_cols: list[str], out_col: str,
     lead = order_cols[0]
     cuts = sorted(set(df.approxQuantile(lead, [i / n for i in range(1, n)], QUANTILE_ERROR))) \
         if n > 1 else []
-    splits = [float("-inf"), *cuts, float("inf")]
+    # Bucketizer needs at least one inner cut; any value keeps the order.
+    splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
     with_key = df.withColumn("_key", F.col(lead).cast("double"))
     bucketed = Bucketizer(splits=splits, inputCol="_key", outputCol="_bucket").transform(with_key)
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))

@@ -1,60 +1,68 @@
 """Forecast monthly revenue per channel beyond the end of the warehouse.
 
-The model is seasonal with drift, fitted per channel from its monthly revenue
-history (one row per channel and month, so every step is a small grouped
-computation): the forecast for a month is the channel's revenue in the same
-calendar month one year before the forecast origin's last year of history,
-scaled by the channel's growth over its last twelve months against the
-twelve before. Channels with less than two years of history use their
-average month. Months without sales count as zero.
+The model is a level times a seasonal index, fitted per channel from its
+monthly revenue history (one row per channel and month, so every step is a
+small grouped computation):
+
+- level: the channel's mean monthly revenue over its history;
+- index: for each calendar month, the mean revenue of that month over the
+  mean of all months, shrunk towards 1 by n / (n + SHRINK) where n is the
+  number of years that month was observed, so one unusual year moves the
+  forecast only a little.
+
+Months without sales count as zero. A backtest on the last twelve months
+(see the tests) checks the model against a flat average.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.schemas import REVENUE_TYPE
 
+SHRINK = 3.0
+
 
 def monthly_history(monthly: DataFrame) -> DataFrame:
     """Dense monthly revenue per channel: (channel, m, sales) with m = year*12 + month - 1."""
     rev = monthly.select("channel", (F.col("year") * 12 + F.col("month") - 1).alias("m"),
                          F.coalesce("total_sales", F.lit(0)).alias("sales"))
-    span = rev.groupBy("channel").agg(F.min("m").alias("lo"))
-    ends = span.withColumn("hi", rev.select(F.max("m")).scalar())
+    ends = rev.groupBy("channel").agg(F.min("m").alias("lo")).withColumn(
+        "hi", rev.select(F.max("m")).scalar())
     months = ends.select("channel", F.explode(F.sequence("lo", "hi")).alias("m"))
-    return months.join(rev, ["channel", "m"], "left").fillna(0, ["sales"])
+    sales = rev.select(F.col("channel").alias("_channel"), F.col("m").alias("_m"), "sales")
+    joined = months.join(sales, months["channel"].eqNullSafe(sales["_channel"])
+                         & (months["m"] == sales["_m"]), "left")
+    return joined.select("channel", "m", F.coalesce("sales", F.lit(0)).alias("sales"))
 
 
 def forecast_monthly_revenue(monthly: DataFrame, horizon: int = 12) -> DataFrame:
     """Forecast the `horizon` months after the last month of `monthly`.
 
     `monthly` has year, month, channel and total_sales. Output: channel,
-    year, month, forecast_sales, method.
+    year, month, forecast_sales, level and seasonal_index.
     """
-    hist = monthly_history(monthly)
-    hi = hist.agg(F.max("m")).scalar()
-    stats = hist.groupBy("channel").agg(
-        F.sum(F.when(F.col("m") > hi - 12, F.col("sales"))).alias("last12"),
-        F.sum(F.when((F.col("m") <= hi - 12) & (F.col("m") > hi - 24), F.col("sales"))).alias("prev12"),
-        F.count(F.lit(1)).alias("months"),
-        F.avg("sales").alias("avg_month"))
-    growth = F.when((F.col("months") >= 24) & (F.col("prev12") > 0),
-                    F.col("last12").cast("double") / F.col("prev12").cast("double")).otherwise(F.lit(1.0))
-    stats = stats.withColumn("growth", growth)
-    steps = stats.select("channel", "growth", "months", "avg_month",
-                         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"))
-    target = steps.withColumn("m", hi + F.col("k"))
-    # Same calendar month in the last year of history.
-    base = hist.select("channel", (F.col("m") + 12).alias("_m12"), F.col("sales").alias("same_month"))
-    joined = target.join(base, (target["channel"].eqNullSafe(base["channel"]))
-                         & (F.col("m") - F.floor((F.col("k") - 1) / 12) * 12 == F.col("_m12")), "left")
-    seasonal = F.col("months") >= 24
-    value = F.when(seasonal, F.coalesce("same_month", F.lit(0)) * F.col("growth")).otherwise(F.col("avg_month"))
+    hist = monthly_history(monthly).withColumn("cal", F.col("m") % 12)
+    level = hist.groupBy("channel").agg(F.avg("sales").alias("level"))
+    by_cal = hist.groupBy("channel", "cal").agg(F.avg("sales").alias("cal_mean"),
+                                                F.count(F.lit(1)).alias("years"))
+    raw = F.when(F.col("level") != 0, F.col("cal_mean") / F.col("level")).otherwise(F.lit(1.0))
+    weight = F.col("years") / (F.col("years") + F.lit(SHRINK))
+    joined_levels = by_cal.join(level, by_cal["channel"].eqNullSafe(level["channel"]))
+    index = joined_levels.select(
+        by_cal["channel"].alias("_channel"), F.col("cal").alias("_cal"), "level",
+        (F.lit(1.0) + (raw - 1.0) * weight).cast("double").alias("seasonal_index"))
+    hi = hist.select(F.max("m")).scalar()
+    steps = level.select("channel", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k")).withColumn(
+        "m", hi + F.col("k")).withColumn("cal", F.col("m") % 12).drop("level")
+    joined = steps.join(index, steps["channel"].eqNullSafe(index["_channel"])
+                        & (steps["cal"] == index["_cal"]), "left")
+    idx = F.coalesce("seasonal_index", F.lit(1.0))
     return joined.select(
-        target["channel"].alias("channel"),
+        "channel",
         F.floor(F.col("m") / 12).cast("int").alias("year"),
         (F.col("m") % 12 + 1).cast("int").alias("month"),
-        value.cast(REVENUE_TYPE).alias("forecast_sales"),
-        F.when(seasonal, F.lit("seasonal_drift")).otherwise(F.lit("average")).alias("method"))
+        (F.col("level").cast("double") * idx).cast(REVENUE_TYPE).alias("forecast_sales"),
+        F.col("level").cast(REVENUE_TYPE).alias("level"),
+        idx.alias("seasonal_index"))
