@@ -19,15 +19,15 @@ def parse_sale_date(raw: Column) -> Column:
     """Calendar date from 'd-m-yy' or 'yyyy-mm-dd' text, null when unreadable.
 
     The whole text must match one of the two shapes and name a real Gregorian
-    day; years 69-99 are 1969-1999 and 00-68 are 2000-2068.
+    day; years 69-99 are 1969-1999 and 00-68 are 2000-2068. A regular
+    expression checks the shape; Spark's date parser then checks the day
+    (its 'yy' reads every two-digit year as 20xx, so late years move back a
+    century; February 29th exists in both centuries of each such year).
     """
-    day = F.trim(F.regexp_extract(raw, DMY_PATTERN, 1)).cast("int")
-    month = F.regexp_extract(raw, DMY_PATTERN, 2).cast("int")
-    yy = F.regexp_extract(raw, DMY_PATTERN, 3).cast("int")
-    year = F.when(yy < CENTURY_PIVOT, yy + 2000).otherwise(yy + 1900)
-    dmy_iso = F.format_string("%04d-%02d-%02d", year, month, day)
+    dmy = F.try_to_date(F.ltrim(raw), "d-M-yy")
+    dmy = F.when(F.year(dmy) >= 2000 + CENTURY_PIVOT, F.add_months(dmy, -1200)).otherwise(dmy)
     return (
-        F.when(raw.rlike(DMY_PATTERN), F.try_to_date(dmy_iso, "yyyy-MM-dd"))
+        F.when(raw.rlike(DMY_PATTERN), dmy)
         .when(raw.rlike(ISO_PATTERN), F.try_to_date(raw, "yyyy-MM-dd"))
         .otherwise(F.lit(None).cast("date"))
     )

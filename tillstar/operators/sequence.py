@@ -14,6 +14,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.session import materialize
+
 QUANTILE_ERROR = 0.001
 
 
@@ -28,6 +30,9 @@ def number_rows(df: DataFrame, order_cols: list[str], out_col: str,
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The cut points, the bucket counts and the numbering all read the input:
+    # compute it once.
+    df = materialize(df)
     lead = order_cols[0]
     cuts = sorted(set(df.approxQuantile(lead, [i / n for i in range(1, n)], QUANTILE_ERROR))) \
         if n > 1 else []

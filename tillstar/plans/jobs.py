@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tillstar.operators import checks, cleaning, merge, star
 from tillstar.operators.components import identity_clusters
 from tillstar.plans import estimates, feed_reports, load, reports
-from tillstar.session import fresh_subdir
+from tillstar.session import fresh_subdir, materialize
 from tillstar.sources import csv_lines
 from tillstar.sources.tables import read_feed, read_star, read_table, table_path
 from tillstar.sources.warehouse import Warehouse, create_star_tables, new_batch_id
@@ -25,6 +25,11 @@ def _valid(spark: SparkSession, data_dir: str, carry=()) -> DataFrame:
     return cleaning.valid_rows(read_feed(spark, data_dir), carry)
 
 
+def _valid_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rows computed once, for jobs that read them several times."""
+    return materialize(_valid(spark, data_dir))
+
+
 # ---- column rules over every feed row ------------------------------------
 
 def clean_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,23 +125,29 @@ def star_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = _valid(spark, data_dir)
+    return _dim_surrogate_keys(_valid_once(spark, data_dir))
+
+
+def _dim_surrogate_keys(valid: DataFrame) -> DataFrame:
     return star.dim_surrogate_keys(star.build_product_dim(valid), star.build_retailer_dim(valid))
 
 
-def dim_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    keyed = dim_surrogate_keys(spark, data_dir)
-    return keyed.groupBy("dimension", "name", "attr_1", "attr_2").agg(
+def _dim_key_map(valid: DataFrame) -> DataFrame:
+    return _dim_surrogate_keys(valid).groupBy("dimension", "name", "attr_1", "attr_2").agg(
         F.max("surrogate_key").alias("surrogate_key"))
 
 
+def dim_key_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _dim_key_map(_valid_once(spark, data_dir))
+
+
 def fact_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.fact_surrogate_keys(_valid(spark, data_dir).select("row_seq"))
 
 
 def rekey_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = _valid(spark, data_dir)
-    kmap = dim_key_map(spark, data_dir)
+    valid = _valid_once(spark, data_dir)
+    kmap = _dim_key_map(valid)
     pmap = kmap.where(F.col("dimension") == "product").drop("dimension")
     rmap = kmap.where(F.col("dimension") == "retailer").drop("dimension")
     return star.rekey_facts(valid, pmap, rmap).select("row_seq", "product_key", "retailer_key")
@@ -341,7 +352,8 @@ def product_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retailer_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return merge.retailer_dim_upsert(read_table(spark, data_dir, "retailer_dim"), _valid(spark, data_dir))
+    return merge.retailer_dim_upsert(read_table(spark, data_dir, "retailer_dim"),
+                                     _valid(spark, data_dir))
 
 
 def insert_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:

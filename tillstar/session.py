@@ -60,3 +60,13 @@ def env_setting(name: str, default: str | None = None) -> str | None:
     """Read a setting from the environment."""
     value = os.environ.get(name)
     return value if value not in (None, "") else default
+
+
+def materialize(df):
+    """Compute a DataFrame once into the shared checkpoint folder and cut its lineage.
+
+    Later reads (and a recomputation after a lost executor) start from the
+    checkpoint instead of re-running the plan that produced it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
