@@ -8,10 +8,11 @@ aside with a reason; the rest are the valid rows every load and report uses.
 
 Law: feed rows = valid rows + rejected rows + later copies.
 
-De-duplication is a single hash aggregation on the twelve cleaned columns that
-carries the first copy's landing details in a `min(struct(...))`. Spark
-combines copies map-side before the shuffle, so a group of copies holding a
-large share of the feed never lands whole in one task.
+De-duplication is a single hash aggregation on the twelve cleaned columns
+keeping the smallest landing number. Spark combines copies map-side before the
+shuffle, so a group of copies holding a large share of the feed never lands
+whole in one task. Landing details of the first copies, when needed, are
+joined back on the (unique) landing number.
 """
 
 from __future__ import annotations
@@ -52,22 +53,22 @@ def first_copies(feed: DataFrame, carry: Iterable[str] = (),
     """One row per group of copies among well-formed records.
 
     Copies are equal on all twelve cleaned columns, nulls equal to nulls. The
-    row kept is the copy with the smallest `order_col`; `carry` names extra
-    columns taken from that copy. `copies_in_group` counts the group's rows.
+    row kept is the copy with the smallest `order_col` (unique per record);
+    `carry` names extra columns taken from that copy, joined back on it.
+    `copies_in_group` counts the group's rows.
     """
     carry = [c for c in carry if c != order_col]
     cleaned = clean_columns(feed.where(~is_malformed()))
-    # Without extra columns a plain min keeps the aggregation hash-based.
-    first = (F.min(F.struct(order_col, *carry)) if carry
-             else F.struct(F.min(order_col).alias(order_col))).alias("_first")
     grouped = cleaned.groupBy(*FEED_DATA_COLUMNS).agg(
-        first, F.count(F.lit(1)).alias("copies_in_group"))
-    return grouped.select(
-        F.col(f"_first.{order_col}").alias(order_col),
-        *FEED_DATA_COLUMNS,
-        *[F.col(f"_first.{c}").alias(c) for c in carry],
-        "copies_in_group",
-    )
+        F.min(order_col).alias(order_col), F.count(F.lit(1)).alias("copies_in_group"))
+    firsts = grouped.select(order_col, *FEED_DATA_COLUMNS, "copies_in_group")
+    if not carry:
+        return firsts
+    # A min over a struct would force a sort-based aggregation on twelve text
+    # keys; a hash aggregation plus a join on the unique landing number is cheaper.
+    details = feed.select(order_col, *carry)
+    return firsts.join(details, order_col).select(
+        order_col, *FEED_DATA_COLUMNS, *carry, "copies_in_group")
 
 
 def ids_are_valid() -> Column:

@@ -20,19 +20,21 @@ QUANTILE_ERROR = 0.001
 
 
 def number_rows(df: DataFrame, order_cols: list[str], out_col: str,
-                start: int = 1, buckets: int | None = None) -> DataFrame:
+                start: int = 1, buckets: int | None = None, stored: bool = False) -> DataFrame:
     """Add `out_col` = start, start+1, ... in ascending order of `order_cols`.
 
     The first order column must be numeric and the order columns must
     identify rows uniquely, which makes the numbering deterministic (and so
     safe to recompute after a lost executor). `buckets` defaults to the
-    session's shuffle partition count.
+    session's shuffle partition count. `stored` says the input is already a
+    cheap read of stored data, so it is not checkpointed again.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The cut points, the bucket counts and the numbering all read the input:
     # compute it once.
-    df = materialize(df)
+    if not stored:
+        df = materialize(df)
     lead = order_cols[0]
     cuts = sorted(set(df.approxQuantile(lead, [i / n for i in range(1, n)], QUANTILE_ERROR))) \
         if n > 1 else []

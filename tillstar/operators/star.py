@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import calendar_columns
 from tillstar.operators.sequence import number_rows
+from tillstar.session import materialize
 
 PRODUCT_SOURCE = {"id": "product_id", "name": "product_name", "attrs": ("brand", "category")}
 RETAILER_SOURCE = {"id": "retailer_id", "name": "retailer_name", "attrs": ("channel", "location")}
@@ -113,17 +114,20 @@ def rekey_facts(valid: DataFrame, product_map: DataFrame, retailer_map: DataFram
         [("retailer_name", "name"), ("channel", "attr_1"), ("location", "attr_2")], "retailer_key")
 
 
-def fact_surrogate_keys(valid: DataFrame, order_col: str = "row_seq") -> DataFrame:
+def fact_surrogate_keys(valid: DataFrame, order_col: str = "row_seq",
+                        stored: bool = False) -> DataFrame:
     """Number valid rows 1..N in landing order as sale_key."""
-    return number_rows(valid, [order_col], "sale_key")
+    return number_rows(valid, [order_col], "sale_key", stored=stored)
 
 
-def build_star(valid: DataFrame) -> dict[str, DataFrame]:
+def build_star(valid: DataFrame, stored: bool = True) -> dict[str, DataFrame]:
     """The four published tables with surrogate keys, from the valid rows.
 
-    `valid` should be materialised (checkpointed or written) by the caller:
-    all four outputs read it.
+    `valid` should be stored (written or checkpointed) by the caller, as all
+    four outputs read it; `stored=False` checkpoints it here.
     """
+    if not stored:
+        valid = materialize(valid)
     products = surrogate_keys(build_product_dim(valid), "product_key")
     retailers = surrogate_keys(build_retailer_dim(valid), "retailer_key")
     pmap = key_map(products.select("product_key", "name", F.col("brand").alias("attr_1"),
@@ -134,7 +138,7 @@ def build_star(valid: DataFrame) -> dict[str, DataFrame]:
                    ["name", "attr_1", "attr_2"], "retailer_key")
     facts = fact_surrogate_keys(valid.select(
         "row_seq", "product_name", "brand", "category", "retailer_name", "channel",
-        "location", "sale_date", "quantity", "price"))
+        "location", "sale_date", "quantity", "price"), stored=True)
     facts = attach_key(facts, pmap, [("product_name", "name"), ("brand", "attr_1"),
                                      ("category", "attr_2")], "product_key")
     facts = attach_key(facts, rmap, [("retailer_name", "name"), ("channel", "attr_1"),
