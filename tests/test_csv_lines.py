@@ -81,3 +81,10 @@ def test_ingest_binds_by_name_and_quarantines(spark):
     assert bad[("c.csv", 2)][0] == bad[("d.csv", 2)][0] == bad[("e.csv", 2)][0] == "bad_header"
     assert bad[("f.csv", 2)][0] == "malformed"  # an unclosed quote swallows the rest of the file
     assert set(good) | set(bad) == {(f, s) for f, ls in FILES.items() for s, _ in _python_records(ls)}
+
+
+def test_field_counts_without_assembly_match_the_csv_module(spark):
+    placed = csv_lines._placed_lines(_lines(spark), block_size=2)
+    got = {(r.file_name, r.line_no): r.fields for r in csv_lines._record_fields(placed).collect()}
+    want = {(f, start): len(rec) for f, lines in FILES.items() for start, rec in _python_records(lines)}
+    assert got == want

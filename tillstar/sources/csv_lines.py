@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.ordered_state import incoming_state, last_marked_position
+from tillstar.session import materialize
 from tillstar.schemas import CSV_HEADER_NAMES, FEED_DATA_COLUMNS
 
 # Text parsed from the start of a field ends inside an open quoted field.
@@ -60,48 +61,80 @@ def header_check(lines: DataFrame) -> DataFrame:
         "_names")
 
 
-def records(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
-    """Records of the body lines: file_name, line_no (where it starts), record text."""
+def _placed_lines(lines: DataFrame, block_size: int) -> DataFrame:
+    """Body lines with the record each belongs to and its field count there.
+
+    A line's fields are counted for both incoming states; a continuation line
+    starts inside the previous line's last field, so a record's field count
+    is the sum over its lines minus one per continuation line.
+    """
     body = lines.where(F.col("line_no") > 1).select(
         "file_name", "line_no", strip_cr(F.col("text")).alias("t"))
+    continued = F.concat(F.lit('"'), F.col("t"))
     body = body.withColumns({
         "_f0": F.col("t").rlike(_ENDS_IN_QUOTES).cast("int"),
-        "_f1": F.concat(F.lit('"'), F.col("t")).rlike(_ENDS_IN_QUOTES).cast("int"),
+        "_f1": continued.rlike(_ENDS_IN_QUOTES).cast("int"),
     })
     stated = incoming_state(body, "file_name", "line_no", "_f0", "_f1", 0, block_size)
     begins = (F.col("_state_in") == 0) & (F.col("t") != "")
     placed = last_marked_position(stated, "file_name", "line_no", begins, "record_start")
     kept = placed.where((F.col("_state_in") == 1) | begins).where(F.col("record_start").isNotNull())
-    grouped = kept.groupBy("file_name", "record_start").agg(
+    from_field_start = F.size(F.regexp_extract_all(F.concat(F.lit(","), F.col("t")), F.lit(_FIELD), 0))
+    from_inside = F.size(F.regexp_extract_all(F.concat(F.lit(","), continued), F.lit(_FIELD), 0)) - 1
+    return kept.select("file_name", "line_no", "t", "record_start",
+                       F.when(F.col("_state_in") == 0, from_field_start).otherwise(from_inside).alias("_n"))
+
+
+def _record_fields(placed: DataFrame) -> DataFrame:
+    """Field count of every record, without gathering its lines."""
+    return placed.groupBy("file_name", "record_start").agg(
+        F.sum("_n").cast("int").alias("fields")).withColumnRenamed("record_start", "line_no")
+
+
+def _assemble(placed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Text of the wanted records (file_name, line_no): their lines joined by line feeds."""
+    keys = wanted.select("file_name", F.col("line_no").alias("record_start"))
+    lines = placed.join(keys, ["file_name", "record_start"], "left_semi")
+    grouped = lines.groupBy("file_name", "record_start").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "t"))).alias("_parts"))
     return grouped.select(
         "file_name", F.col("record_start").alias("line_no"),
         F.array_join(F.transform("_parts", lambda p: p["t"]), "\n").alias("record"))
 
 
-def parsed_records(lines: DataFrame) -> DataFrame:
-    """Records with their fields, the header's names and the file's check."""
-    headers = header_check(lines)
-    recs = records(lines).withColumn("fields", split_record(F.col("record")))
-    return recs.join(headers.select("file_name", "ok", "_names"), "file_name", "left")
+def records(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
+    """All records of the body lines: file_name, line_no (where it starts), record text."""
+    placed = _placed_lines(lines, block_size)
+    return _assemble(placed, _record_fields(placed))
+
+
+def _checked_records(lines: DataFrame, block_size: int) -> tuple[DataFrame, DataFrame]:
+    placed = materialize(_placed_lines(lines, block_size))
+    headers = header_check(lines).select("file_name", "ok", F.size("_names").alias("expected"), "_names")
+    counted = _record_fields(placed).join(headers, "file_name", "left")
+    return placed, counted
 
 
-def malformed_records(lines: DataFrame) -> DataFrame:
+def malformed_records(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     """Quarantined records: file_name, line_no, reason, fields, expected."""
-    parsed = parsed_records(lines)
+    _, counted = _checked_records(lines, block_size)
     reason = (F.when(~F.coalesce(F.col("ok"), F.lit(False)), F.lit("bad_header"))
-              .when(F.size("fields") != F.size("_names"), F.lit("malformed")))
-    return parsed.select(
-        "file_name", "line_no", reason.alias("reason"),
-        F.size("fields").alias("fields"),
-        F.when(F.col("_names").isNotNull(), F.size("_names")).alias("expected"),
-    ).where(F.col("reason").isNotNull())
-
-
-def ingest(lines: DataFrame) -> DataFrame:
-    """Feed records of well-formed files: file_name, line_no and the twelve values."""
-    parsed = parsed_records(lines).where(
-        F.col("ok") & (F.size("fields") == F.size("_names")))
+              .when(F.col("fields") != F.col("expected"), F.lit("malformed")))
+    return counted.select("file_name", "line_no", reason.alias("reason"), "fields",
+                          "expected").where(F.col("reason").isNotNull())
+
+
+def ingest(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
+    """Feed records of well-formed files: file_name, line_no and the twelve values.
+
+    Only records with the header's field count are assembled, so an unclosed
+    quote that swallows the rest of a file never becomes one huge group.
+    """
+    placed, counted = _checked_records(lines, block_size)
+    good = counted.where(F.col("ok") & (F.col("fields") == F.col("expected")))
+    recs = _assemble(placed, good).join(good.select("file_name", "line_no", "_names"),
+                                        ["file_name", "line_no"])
+    parsed = recs.withColumn("fields", split_record(F.col("record")))
 
     def value(name: str) -> Column:
         pos = F.array_position(F.col("_names"), name)

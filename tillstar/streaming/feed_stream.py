@@ -131,9 +131,24 @@ def _write_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         batch.unpersist()
 
 
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep stream state in RocksDB (on local disk, snapshotted to the
+    checkpoint) rather than executor memory, unless a provider is chosen.
+    The first-copy state holds one entry per distinct record ever seen."""
+    current = spark.conf.get(_PROVIDER, None)
+    if current in (None, _DEFAULT_PROVIDER):
+        spark.conf.set(_PROVIDER, _ROCKSDB)
+
+
 def run_feed_stream(spark: SparkSession, landing_dir: str, out_dir: str,
                     checkpoint_dir: str, files_per_batch: int = 1) -> None:
     """Process everything landed so far, then stop; a later call resumes."""
+    use_disk_backed_state(spark)
     query = (marked_stream(read_landed(spark, landing_dir, files_per_batch))
              .writeStream
              .foreachBatch(lambda df, bid: _write_batch(df, bid, out_dir))
@@ -195,6 +210,7 @@ def daily_revenue_watermarked(stream: DataFrame, delay: str = "7 days") -> DataF
 def run_daily_revenue_watermarked(spark: SparkSession, landing_dir: str, out_dir: str,
                                   checkpoint_dir: str, delay: str = "7 days") -> DataFrame:
     """Run the watermarked daily aggregation over what has landed; closed days."""
+    use_disk_backed_state(spark)
     query = (daily_revenue_watermarked(read_landed(spark, landing_dir), delay)
              .writeStream.outputMode("append").format("parquet")
              .option("path", out_dir).option("checkpointLocation", checkpoint_dir)
