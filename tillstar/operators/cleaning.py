@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import (cast_quantity, clean_price, fits_length,
                                 is_plain_digits, parse_sale_date)
 from tillstar.schemas import (CLEAN_COLUMNS, FEED_DATA_COLUMNS, FEED_TEXT_LIMITS,
-                              ID_COLUMNS)
+                              ID_COLUMNS, REJECT_REASONS)
 
 
 def is_malformed() -> Column:
@@ -59,16 +59,20 @@ def first_copies(feed: DataFrame, carry: Iterable[str] = (),
     """
     carry = [c for c in carry if c != order_col]
     cleaned = clean_columns(feed.where(~is_malformed()))
+    # The reject code depends only on the group's columns; computing it inside
+    # the aggregation reuses the cleaned values, where a filter written after
+    # the aggregation would be moved below it and clean every row twice.
     grouped = cleaned.groupBy(*FEED_DATA_COLUMNS).agg(
-        F.min(order_col).alias(order_col), F.count(F.lit(1)).alias("copies_in_group"))
-    firsts = grouped.select(order_col, *FEED_DATA_COLUMNS, "copies_in_group")
+        F.min(order_col).alias(order_col), F.count(F.lit(1)).alias("copies_in_group"),
+        F.max(reject_code()).alias("_reject_code"))
+    firsts = grouped.select(order_col, *FEED_DATA_COLUMNS, "copies_in_group", "_reject_code")
     if not carry:
         return firsts
     # A min over a struct would force a sort-based aggregation on twelve text
     # keys; a hash aggregation plus a join on the unique landing number is cheaper.
     details = feed.select(order_col, *carry)
     return firsts.join(details, order_col).select(
-        order_col, *FEED_DATA_COLUMNS, *carry, "copies_in_group")
+        order_col, *FEED_DATA_COLUMNS, *carry, "copies_in_group", "_reject_code")
 
 
 def ids_are_valid() -> Column:
@@ -82,18 +86,30 @@ def text_fits() -> Column:
                   [fits_length(F.col(c), n) for c, n in FEED_TEXT_LIMITS.items()])
 
 
-def reject_reason() -> Column:
-    """First failing check of a de-duplicated row, or null when it is valid."""
+def reject_code() -> Column:
+    """0 for a valid de-duplicated row, else 1 + the index of its first failing check."""
     qty, price = F.col("quantity"), F.col("price")
     return (
-        F.when(~ids_are_valid(), F.lit("invalid_id"))
-        .when(qty.isNull() | (qty <= 0), F.lit("invalid_quantity"))
-        .when(price.isNull() | (price <= 0), F.lit("invalid_price"))
-        .when(F.col("sale_date").isNull(), F.lit("invalid_date"))
-        .when(~text_fits(), F.lit("too_long"))
+        F.when(~ids_are_valid(), F.lit(1))
+        .when(qty.isNull() | (qty <= 0), F.lit(2))
+        .when(price.isNull() | (price <= 0), F.lit(3))
+        .when(F.col("sale_date").isNull(), F.lit(4))
+        .when(~text_fits(), F.lit(5))
+        .otherwise(F.lit(0))
     )
 
 
+def reason_of(code: Column) -> Column:
+    """The rejection reason named by a reject code (null for 0)."""
+    names = F.array(*[F.lit(r) for r in REJECT_REASONS[1:]])
+    return F.when(code > 0, F.element_at(names, code))
+
+
+def reject_reason() -> Column:
+    """First failing check of a de-duplicated row, or null when it is valid."""
+    return reason_of(reject_code())
+
+
 def dedup_rows(feed: DataFrame) -> DataFrame:
     """First copies of the well-formed feed records, cleaned."""
     return first_copies(feed).select(*CLEAN_COLUMNS)
@@ -107,7 +123,8 @@ def filter_valid_ids(deduped: DataFrame) -> DataFrame:
 def clean_sales(feed: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
     """Clean stage: drop malformed records, clean, de-duplicate, check IDs."""
     firsts = first_copies(feed, carry)
-    return firsts.where(ids_are_valid()).select(*CLEAN_COLUMNS, *[c for c in carry if c != "row_seq"])
+    return firsts.where(F.col("_reject_code") != 1).select(
+        *CLEAN_COLUMNS, *[c for c in carry if c != "row_seq"])
 
 
 def validate_sales(cleaned: DataFrame) -> DataFrame:
@@ -119,12 +136,14 @@ def valid_rows(feed: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
     """The valid rows of a raw feed: clean_sales followed by validate_sales."""
     carry = list(carry)
     firsts = first_copies(feed, carry)
-    return firsts.where(reject_reason().isNull()).select(*CLEAN_COLUMNS, *[c for c in carry if c != "row_seq"])
+    return firsts.where(F.col("_reject_code") == 0).select(
+        *CLEAN_COLUMNS, *[c for c in carry if c != "row_seq"])
 
 
 def judged_first_copies(feed: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
     """First copies with `reason` (null for valid rows) and their group size."""
-    return first_copies(feed, carry).withColumn("reason", reject_reason())
+    return first_copies(feed, carry).withColumn("reason", reason_of(F.col("_reject_code"))).drop(
+        "_reject_code")
 
 
 def rejected_rows(feed: DataFrame, carry: Iterable[str] = ("src_file", "src_line")) -> DataFrame:
