@@ -102,3 +102,16 @@ def test_rekey_keeps_every_row_once(spark, small_dir):
     rekeyed = jobs.rekey_facts(spark, small_dir)
     assert rekeyed.count() == valid.count() == rekeyed.select("row_seq").distinct().count()
     assert rekeyed.where(F.col("product_key").isNull() | F.col("retailer_key").isNull()).count() == 0
+
+
+def test_rank_descending_with_ties_and_nulls(spark):
+    from decimal import Decimal as D
+    from tillstar.plans.reports import rank_descending
+    values = [D("5"), D("7"), None, D("7"), D("1"), None, D("5"), D("9")] * 3
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, total_sales decimal(38,6)")
+    got = {r.id: r.sales_rank for r in rank_descending(df, "total_sales", "sales_rank").collect()}
+
+    def higher(v):
+        return sum(1 for w in values if (w is None and v is not None) or
+                   (w is not None and v is not None and w > v))
+    assert got == {i: 1 + higher(v) for i, v in enumerate(values)}

@@ -34,6 +34,9 @@ CASES = {
     "retailer_dim_upsert": star_sql.RETAILER_DIM_UPSERT_SQL,
     "insert_missing_dates": star_sql.INSERT_MISSING_DATES_SQL,
     "warehouse_incremental_merge": star_sql.WAREHOUSE_INCREMENTAL_MERGE_SQL,
+    "join_fact_product": reports_sql.JOIN_FACT_PRODUCT_SQL,
+    "join_fact_date_retailer": reports_sql.JOIN_FACT_DATE_RETAILER_SQL,
+    "join_fact_product_retailer": reports_sql.JOIN_FACT_PRODUCT_RETAILER_SQL,
     "sales_by_product": reports_sql.SALES_BY_PRODUCT_SQL,
     "sales_by_month_channel": reports_sql.SALES_BY_MONTH_CHANNEL_SQL,
     "top_product_by_retailer_category": reports_sql.TOP_PRODUCT_BY_RETAILER_CATEGORY_SQL,

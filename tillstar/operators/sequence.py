@@ -10,6 +10,8 @@ bucket, so broadcasting it is bounded by the bucket count.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,8 +38,8 @@ def number_rows(df: DataFrame, order_cols: list[str], out_col: str,
     if not stored:
         df = materialize(df)
     lead = order_cols[0]
-    cuts = sorted(set(df.approxQuantile(lead, [i / n for i in range(1, n)], QUANTILE_ERROR))) \
-        if n > 1 else []
+    cuts = sorted({c for c in df.approxQuantile(lead, [i / n for i in range(1, n)], QUANTILE_ERROR)
+                   if math.isfinite(c)}) if n > 1 else []
     # Bucketizer needs at least one inner cut; any value keeps the order.
     splits = [float("-inf"), *(cuts or [0.0]), float("inf")]
     with_key = df.withColumn("_key", F.col(lead).cast("double"))

@@ -159,6 +159,21 @@ def _star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return read_star(spark, data_dir)
 
 
+def join_fact_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return reports.join_fact_product(s["sales_fact"], s["product_dim"])
+
+
+def join_fact_date_retailer(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return reports.join_fact_date_retailer(s["sales_fact"], s["date_dim"], s["retailer_dim"])
+
+
+def join_fact_product_retailer(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return reports.join_fact_product_retailer(s["sales_fact"], s["product_dim"], s["retailer_dim"])
+
+
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _star(spark, data_dir)
     return reports.sales_by_product(s["sales_fact"], s["product_dim"])

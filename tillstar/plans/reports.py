@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.sequence import number_rows
 from tillstar.schemas import REVENUE_TYPE
 
 
@@ -39,6 +40,27 @@ def _dim(dim: DataFrame, key: str, cols: dict[str, str]) -> DataFrame:
     return dim.select(F.col(key), *[F.col(src).alias(dst) for dst, src in cols.items()])
 
 
+def join_fact_product(fact: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Facts with their product's name, brand and category (inner join on the key)."""
+    return fact.join(product_dim.select("product_key", F.col("name").alias("product_name"),
+                                        "brand", "category"), "product_key")
+
+
+def join_fact_date_retailer(fact: DataFrame, date_dim: DataFrame, retailer_dim: DataFrame) -> DataFrame:
+    """Facts with their calendar row and retailer (inner joins on the keys)."""
+    return (fact.join(date_dim, "sale_date")
+            .join(retailer_dim.select("retailer_key", F.col("name").alias("retailer_name"),
+                                      "channel", "location"), "retailer_key"))
+
+
+def join_fact_product_retailer(fact: DataFrame, product_dim: DataFrame,
+                               retailer_dim: DataFrame) -> DataFrame:
+    """Facts with product and retailer attributes; both names kept apart."""
+    return join_fact_product(fact, product_dim).join(
+        retailer_dim.select("retailer_key", F.col("name").alias("retailer_name"),
+                            "channel", "location"), "retailer_key")
+
+
 def sales_by_product(fact: DataFrame, product_dim: DataFrame) -> DataFrame:
     """Revenue per product name, highest first (null totals first)."""
     totals = fact_totals(fact, ["product_key"])
@@ -114,18 +136,34 @@ def retailer_revenue_ranking(fact: DataFrame, retailer_dim: DataFrame) -> DataFr
     totals = fact_totals(fact, ["retailer_key"])
     joined = totals.join(_dim(retailer_dim, "retailer_key", {"retailer_name": "name"}), "retailer_key")
     by_name = joined.groupBy("retailer_name").agg(_sum_revenue().alias("total_sales"))
-    return by_name.withColumn("sales_rank", global_rank(by_name))
+    return rank_descending(by_name, "total_sales", "sales_rank")
 
 
-def global_rank(totals: DataFrame) -> Column:
-    """Rank over a whole (already aggregated, so small) table of totals."""
-    return F.rank().over(Window.orderBy(F.desc_nulls_first("total_sales"))).cast("int")
+def rank_descending(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add `out` = 1 + the number of rows with a higher `value` (null highest).
+
+    Rows are numbered in descending order with the bucketed numbering (no
+    single-task window); a tie group's rank is its smallest number.
+    """
+    desc_key = F.coalesce(-F.col(value).cast("double"), F.lit(float("-inf")))
+    keyed = df.withColumns({"_k": desc_key, "_neg": -F.col(value)})
+    numbered = number_rows(keyed, ["_k", "_neg"], "_rn")
+    firsts = numbered.groupBy("_neg").agg(F.min("_rn").alias(out))
+    joined = numbered.join(firsts, numbered["_neg"].eqNullSafe(firsts["_neg"]))
+    return joined.select(*[numbered[c] for c in df.columns], F.col(out).cast("int").alias(out))
 
 
 def top_products_overall(fact: DataFrame, product_dim: DataFrame, top: int = 10) -> DataFrame:
-    """The `top` product names by revenue; names tied at the cut are all kept."""
+    """The `top` product names by revenue; names tied at the cut are all kept.
+
+    The cut is the `top`-th highest total, found by a distributed top-k
+    (a limit after a sort); only names at or above it are ranked.
+    """
     totals = sales_by_product(fact, product_dim).where(F.col("total_sales").isNotNull())
-    ranked = totals.withColumn("sales_rank", global_rank(totals))
+    cut = totals.orderBy(F.desc("total_sales")).limit(top).agg(F.min("total_sales")).scalar()
+    kept = totals.where(F.col("total_sales") >= cut)
+    ranked = kept.withColumn("sales_rank",
+                             F.rank().over(Window.orderBy(F.desc("total_sales"))).cast("int"))
     return ranked.where(F.col("sales_rank") <= top)
 
 
@@ -135,8 +173,21 @@ def product_share_in_category(fact: DataFrame, product_dim: DataFrame) -> DataFr
     joined = totals.join(_dim(product_dim, "product_key", {"category": "category", "name": "name"}),
                          "product_key")
     by_name = joined.groupBy("category", "name").agg(_sum_revenue().alias("total_sales"))
-    cat_total = F.sum("total_sales").over(Window.partitionBy("category"))
-    return by_name.withColumn("share", _share(F.col("total_sales"), cat_total))
+    return _with_share(by_name, ["category"])
+
+
+def _with_share(totals: DataFrame, group: list[str]) -> DataFrame:
+    """Add each row's share of its group's total (a grouped sum joined back,
+    so a large group is summed map-side instead of sorted in one task)."""
+    sums = totals.groupBy(*group).agg(F.sum("total_sales").alias("_group_total"))
+    sums = sums.select(*[F.col(g).alias(f"_g_{g}") for g in group], "_group_total")
+    cond = None
+    for g in group:
+        term = totals[g].eqNullSafe(sums[f"_g_{g}"])
+        cond = term if cond is None else cond & term
+    joined = totals.join(sums, cond)
+    return joined.select(*[totals[c] for c in totals.columns],
+                         _share(F.col("total_sales"), F.col("_group_total")).alias("share"))
 
 
 def _share(part: Column, whole: Column) -> Column:
@@ -146,8 +197,7 @@ def _share(part: Column, whole: Column) -> Column:
 def channel_share_by_month(fact, date_dim, retailer_dim) -> DataFrame:
     """Each channel's share of every calendar month's revenue."""
     monthly = revenue_by_year_month_channel(fact, date_dim, retailer_dim).drop("total_quantity")
-    month_total = F.sum("total_sales").over(Window.partitionBy("year", "month"))
-    return monthly.withColumn("share", _share(F.col("total_sales"), month_total))
+    return _with_share(monthly, ["year", "month"])
 
 
 def month_over_month_growth_by_channel(fact, date_dim, retailer_dim) -> DataFrame:

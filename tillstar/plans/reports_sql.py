@@ -112,3 +112,21 @@ WITH days AS (SELECT CAST(unnest(generate_series(min(sale_date), max(sale_date),
               FROM date_dim)
 SELECT sale_date, dayname(sale_date) AS day_of_week FROM days
 WHERE sale_date NOT IN (SELECT sale_date FROM date_dim WHERE sale_date IS NOT NULL)"""
+
+JOIN_FACT_PRODUCT_SQL = """
+SELECT f.product_key, f.sale_key, f.retailer_key, f.sale_date, f.quantity, f.price,
+       p.name AS product_name, p.brand, p.category
+FROM sales_fact f JOIN product_dim p ON f.product_key = p.product_key"""
+
+JOIN_FACT_DATE_RETAILER_SQL = """
+SELECT f.retailer_key, f.sale_date, f.sale_key, f.product_key, f.quantity, f.price,
+       d.day, d.month, d.year, d.quarter, d.day_of_week, d.week_of_year,
+       r.name AS retailer_name, r.channel, r.location
+FROM sales_fact f JOIN date_dim d ON f.sale_date = d.sale_date
+JOIN retailer_dim r ON f.retailer_key = r.retailer_key"""
+
+JOIN_FACT_PRODUCT_RETAILER_SQL = """
+SELECT f.retailer_key, f.product_key, f.sale_key, f.sale_date, f.quantity, f.price,
+       p.name AS product_name, p.brand, p.category, r.name AS retailer_name, r.channel, r.location
+FROM sales_fact f JOIN product_dim p ON f.product_key = p.product_key
+JOIN retailer_dim r ON f.retailer_key = r.retailer_key"""
