@@ -1,33 +1,33 @@
 """Stream the landed feed into valid rows, quarantine and running totals.
 
 The feed lands as Parquet files, read in arrival order (`maxFilesPerTrigger`
-keeps micro-batches small and ordered). Per micro-batch:
-
-1. Rows are cleaned (stateless column expressions).
-2. A stateful step keyed by the twelve cleaned columns marks each row as the
-   first copy or a later copy. Its state is one flag per distinct record in
-   the checkpointed state store, so a copy is recognised however much later
-   it lands; the group's rows arrive as an iterator of Arrow batches, so a
-   group with many copies is streamed, never held whole.
-3. A foreachBatch sink judges first copies (valid or a rejection reason) and
-   writes valid rows, quarantined rows and per-batch partial aggregates into
-   folders named by batch id, overwriting them on a replay. Together with the
-   checkpoint this makes a restart lose and repeat nothing.
-
-Running totals are the sum of the per-batch partials (a few rows per batch).
+keeps micro-batches small and ordered; files land in landing-number order).
+Two restartable queries read the landing folder, both in the JVM:
+
+1. First copies: rows are cleaned (stateless expressions) and aggregated per
+   record (the twelve cleaned columns) in update mode, keeping the smallest
+   landing number, the first copy's file, line and landing time (`min_by`)
+   and the reject code. The state (one entry per distinct record, so a copy
+   is recognised however late it lands) lives in RocksDB and the checkpoint,
+   and copies are combined map-side within each micro-batch. A record whose
+   smallest landing number is above every number of earlier micro-batches
+   is new: it is judged and written as a valid or a rejected row.
+2. Arrivals: malformed rows go straight to the quarantine, and rows are
+   counted per hour of arrival.
+
+Each micro-batch writes into folders named by its batch id, overwriting them
+on a replay, and records the largest landing number it saw; with the
+checkpoints a restart loses and repeats nothing. Running totals are sums of
+the per-batch partials (a few rows per batch).
 """
 
 from __future__ import annotations
 
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillstar.operators.cleaning import clean_columns, is_malformed, reject_reason
+from tillstar.operators.cleaning import clean_columns, is_malformed, reason_of, reject_code, reject_reason
 from tillstar.plans.reports import revenue
 from tillstar.schemas import CLEAN_COLUMNS, FEED_DATA_COLUMNS, REVENUE_TYPE
 
@@ -40,53 +40,9 @@ FEED_SCHEMA = T.StructType([
 ])
 
 _CLEAN_TYPES = {"quantity": T.IntegerType(), "price": T.DecimalType(18, 6), "sale_date": T.DateType()}
-
-STATUS_SCHEMA = T.StructType([
-    T.StructField("row_seq", T.LongType()),
-    T.StructField("src_file", T.StringType()),
-    T.StructField("src_line", T.IntegerType()),
-    T.StructField("loaded_at", T.TimestampType()),
-    *[T.StructField(c, _CLEAN_TYPES.get(c, T.StringType())) for c in FEED_DATA_COLUMNS],
-    T.StructField("_malformed", T.BooleanType()),
-    T.StructField("status", T.StringType()),
-])
-
-_SEEN = T.StructType([T.StructField("seen", T.BooleanType())])
-_KEY = ["_malformed", *FEED_DATA_COLUMNS]
-
-
-def _mark_copies(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """Mark rows of one record group: 'first', 'copy' or 'malformed'.
-
-    Malformed records are never de-duplicated. Otherwise the smallest
-    row_seq of the group is the first copy, unless the group was seen in an
-    earlier micro-batch. Only the current best candidate row is held.
-    """
-    if key[0]:
-        for pdf in batches:
-            yield pdf.assign(status="malformed")[list(STATUS_SCHEMA.names)]
-        return
-    seen = state.exists
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        idx = pdf["row_seq"].idxmin()
-        cand = pdf.loc[[idx]]
-        rest = pdf.drop(index=idx)
-        if best is not None and best["row_seq"].iloc[0] < cand["row_seq"].iloc[0]:
-            rest = pd.concat([rest, cand])
-        else:
-            if best is not None:
-                rest = pd.concat([rest, best])
-            best = cand
-        if len(rest):
-            yield rest.assign(status="copy")[list(STATUS_SCHEMA.names)]
-    if best is not None:
-        yield best.assign(status="copy" if seen else "first")[list(STATUS_SCHEMA.names)]
-    if not seen:
-        state.update((True,))
+VALID_SCHEMA = T.StructType([T.StructField("row_seq", T.LongType()),
+                             *[T.StructField(c, _CLEAN_TYPES.get(c, T.StringType()))
+                               for c in FEED_DATA_COLUMNS]])
 
 
 def read_landed(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -96,41 +52,6 @@ def read_landed(spark: SparkSession, landing_dir: str, files_per_batch: int = 1)
             .parquet(landing_dir))
 
 
-def marked_stream(stream: DataFrame) -> DataFrame:
-    """Cleaned rows marked first copy, later copy or malformed."""
-    cleaned = clean_columns(stream.withColumn("_malformed", is_malformed()))
-    return cleaned.groupBy(*_KEY).applyInPandasWithState(
-        _mark_copies, STATUS_SCHEMA, _SEEN, "append", GroupStateTimeout.NoTimeout)
-
-
-def _write_batch(batch: DataFrame, batch_id: int, out_dir: str) -> None:
-    batch = batch.withColumn(
-        "reason", F.when(F.col("status") == "malformed", F.lit("malformed"))
-        .when(F.col("status") == "first", reject_reason())).persist()
-    try:
-        first = F.col("status") == "first"
-        valid = batch.where(first & F.col("reason").isNull())
-        rejected = batch.where(F.col("reason").isNotNull())
-
-        def put(df: DataFrame, name: str) -> None:
-            df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
-
-        put(valid.select(*CLEAN_COLUMNS), "valid")
-        put(rejected.select("row_seq", "src_file", "src_line", "reason"), "quarantine")
-        put(valid.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
-                          "channel").agg(
-            F.sum(revenue()).cast(REVENUE_TYPE).alias("total_sales"),
-            F.sum("quantity").cast("bigint").alias("total_quantity")), "monthly")
-        is_valid = first & F.col("reason").isNull()
-        put(batch.groupBy(F.date_trunc("hour", "loaded_at").alias("window_start")).agg(
-            F.count(F.lit(1)).alias("received"),
-            F.count(F.when(is_valid, 1)).alias("valid"),
-            F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
-            F.count(F.when(F.col("status") == "copy", 1)).alias("copies")), "hourly")
-    finally:
-        batch.unpersist()
-
-
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 _DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -145,17 +66,86 @@ def use_disk_backed_state(spark: SparkSession) -> None:
         spark.conf.set(_PROVIDER, _ROCKSDB)
 
 
+def first_copy_updates(stream: DataFrame) -> DataFrame:
+    """Per record updated in a micro-batch: its first copy and reject code."""
+    cleaned = clean_columns(stream.where(~is_malformed()))
+    return cleaned.groupBy(*FEED_DATA_COLUMNS).agg(
+        F.min("row_seq").alias("row_seq"),
+        F.max("row_seq").alias("_last_seq"),
+        F.min_by("src_file", "row_seq").alias("src_file"),
+        F.min_by("src_line", "row_seq").alias("src_line"),
+        F.min_by("loaded_at", "row_seq").alias("loaded_at"),
+        F.max(reject_code()).alias("_reject_code"))
+
+
+def _put(df: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
+
+
+def _seen_before(spark: SparkSession, out_dir: str, batch_id: int):
+    """Largest landing number of the micro-batches before this one."""
+    try:
+        progress = spark.read.parquet(f"{out_dir}/progress")
+    except Exception:  # first micro-batch
+        return None
+    return progress.where(F.col("batch_id") < batch_id).agg(F.max("max_seq")).collect()[0][0]
+
+
+def _write_first_copies(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    spark = batch.sparkSession
+    before = _seen_before(spark, out_dir, batch_id)
+    # The updates feed several writes: store them once (by batch id, so a
+    # replay overwrites) and read them back, rather than re-running the
+    # stateful step for each write.
+    _put(batch, out_dir, "_updates", batch_id)
+    batch = spark.read.parquet(f"{out_dir}/_updates/batch_id={batch_id}")
+    new = batch if before is None else batch.where(F.col("row_seq") > F.lit(before))
+    new = new.withColumn("reason", reason_of(F.col("_reject_code")))
+    valid = new.where(F.col("reason").isNull())
+    _put(valid.select(*CLEAN_COLUMNS), out_dir, "valid", batch_id)
+    _put(new.where(F.col("reason").isNotNull()).select("row_seq", "src_file", "src_line", "reason"),
+         out_dir, "quarantine", batch_id)
+    _put(valid.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
+                       "channel").agg(
+        F.sum(revenue()).cast(REVENUE_TYPE).alias("total_sales"),
+        F.sum("quantity").cast("bigint").alias("total_quantity")), out_dir, "monthly", batch_id)
+    _put(new.groupBy(F.date_trunc("hour", "loaded_at").alias("window_start")).agg(
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected")),
+        out_dir, "judged_hourly", batch_id)
+    top = batch.agg(F.max("_last_seq")).collect()[0][0]
+    seen = max([x for x in (before, top) if x is not None], default=None)
+    spark.createDataFrame([(seen,)], "max_seq long").write.mode("overwrite").parquet(
+        f"{out_dir}/progress/batch_id={batch_id}")
+
+
+def _write_arrivals(batch: DataFrame, batch_id: int, out_dir: str) -> None:
+    # Stateless: each write re-reads the micro-batch's files.
+    batch = batch.withColumn("_malformed", is_malformed())
+    _put(batch.where("_malformed").select("row_seq", "src_file", "src_line",
+                                          F.lit("malformed").alias("reason")),
+         out_dir, "quarantine_malformed", batch_id)
+    _put(batch.groupBy(F.date_trunc("hour", "loaded_at").alias("window_start")).agg(
+        F.count(F.lit(1)).alias("received"),
+        F.count(F.when(F.col("_malformed"), 1)).alias("malformed")),
+        out_dir, "arrivals", batch_id)
+
+
 def run_feed_stream(spark: SparkSession, landing_dir: str, out_dir: str,
                     checkpoint_dir: str, files_per_batch: int = 1) -> None:
     """Process everything landed so far, then stop; a later call resumes."""
     use_disk_backed_state(spark)
-    query = (marked_stream(read_landed(spark, landing_dir, files_per_batch))
-             .writeStream
-             .foreachBatch(lambda df, bid: _write_batch(df, bid, out_dir))
-             .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True)
-             .start())
-    query.awaitTermination()
+    firsts = (first_copy_updates(read_landed(spark, landing_dir, files_per_batch))
+              .writeStream.outputMode("update")
+              .foreachBatch(lambda df, bid: _write_first_copies(df, bid, out_dir))
+              .option("checkpointLocation", f"{checkpoint_dir}/first_copies")
+              .trigger(availableNow=True).start())
+    firsts.awaitTermination()
+    arrivals = (read_landed(spark, landing_dir, files_per_batch).writeStream
+                .foreachBatch(lambda df, bid: _write_arrivals(df, bid, out_dir))
+                .option("checkpointLocation", f"{checkpoint_dir}/arrivals")
+                .trigger(availableNow=True).start())
+    arrivals.awaitTermination()
 
 
 def _read_output(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> DataFrame:
@@ -166,12 +156,12 @@ def _read_output(spark: SparkSession, out_dir: str, name: str, schema: T.StructT
 
 
 def streamed_valid_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = T.StructType([f for f in STATUS_SCHEMA.fields if f.name in CLEAN_COLUMNS])
-    return _read_output(spark, out_dir, "valid", schema).select(*CLEAN_COLUMNS)
+    return _read_output(spark, out_dir, "valid", VALID_SCHEMA).select(*CLEAN_COLUMNS)
 
 
 def streamed_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/quarantine").drop("batch_id")
+    return (spark.read.parquet(f"{out_dir}/quarantine").drop("batch_id")
+            .unionByName(spark.read.parquet(f"{out_dir}/quarantine_malformed").drop("batch_id")))
 
 
 def streamed_monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -183,10 +173,21 @@ def streamed_monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def streamed_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Rows received, valid, rejected and repeated per hour of arrival."""
-    parts = spark.read.parquet(f"{out_dir}/hourly")
-    return parts.groupBy("window_start").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("received", "valid", "rejected", "copies")])
+    """Rows received, valid, rejected and repeated per hour of arrival.
+
+    Copies are what remains of an hour's rows once valid and rejected ones
+    (first copies judged, plus malformed rows) are counted.
+    """
+    arrivals = spark.read.parquet(f"{out_dir}/arrivals").groupBy("window_start").agg(
+        F.sum("received").alias("received"), F.sum("malformed").alias("malformed"))
+    judged = spark.read.parquet(f"{out_dir}/judged_hourly").groupBy("window_start").agg(
+        F.sum("valid").alias("valid"), F.sum("rejected").alias("rejected_first"))
+    joined = arrivals.join(judged, "window_start", "left").fillna(0, ["valid", "rejected_first"])
+    rejected = F.col("rejected_first") + F.col("malformed")
+    return joined.select(
+        "window_start", F.col("received").cast("bigint").alias("received"),
+        F.col("valid").cast("bigint").alias("valid"), rejected.cast("bigint").alias("rejected"),
+        (F.col("received") - F.col("valid") - rejected).cast("bigint").alias("copies"))
 
 
 def daily_revenue_watermarked(stream: DataFrame, delay: str = "7 days") -> DataFrame:
