@@ -115,3 +115,19 @@ def test_rank_descending_with_ties_and_nulls(spark):
         return sum(1 for w in values if (w is None and v is not None) or
                    (w is not None and v is not None and w > v))
     assert got == {i: 1 + higher(v) for i, v in enumerate(values)}
+
+
+def test_hot_group_of_copies_collapses_to_one_row(spark):
+    # Made-up feed: a third of the rows are copies of one sale, spread over
+    # many partitions, some differing only in currency text.
+    hot = ("1", "100", "Pen", "B1", "Office", "7", "Shop", "Online", "", "2", "5.00", "15-01-22")
+    hot_usd = hot[:10] + ("5USD",) + hot[11:]
+    rest = [(str(i + 2), str(200 + i % 50), f"Item {i % 50}", "B2", "Home", "8", "Mall", "Offline",
+             "Leeds", "1", "2.50", "16-01-22") for i in range(400)]
+    rows = [hot if i % 2 else hot_usd for i in range(200)] + rest
+    feed = feed_rows(spark, rows).repartition(16)
+    valid = cleaning.valid_rows(feed)
+    firsts = {r.sale_id: r.row_seq for r in valid.collect()}
+    assert len(firsts) == 401 and firsts["1"] == 1
+    outcomes = cleaning.feed_outcomes(feed, "src_file").collect()[0]
+    assert (outcomes.raw, outcomes.valid, outcomes.copies) == (600, 401, 199)
