@@ -373,7 +373,7 @@ def retailer_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date rows the published calendar lacks, appended to a copy of it."""
-    wh = _published_copy(spark, data_dir)
+    wh = _published_copy(spark, data_dir, ["date_dim"])
     added = merge.insert_missing_dates(wh.read("date_dim"), _valid(spark, data_dir))
     batch = new_batch_id()
     wh.write_batch({"date_dim": added}, batch)
@@ -381,11 +381,12 @@ def insert_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read_batch("date_dim", batch)
 
 
-def _published_copy(spark: SparkSession, data_dir: str) -> Warehouse:
+def _published_copy(spark: SparkSession, data_dir: str, tables=None) -> Warehouse:
     """A warehouse in the shared folder holding the given star tables as published."""
     wh = Warehouse(spark, fresh_subdir(spark, "warehouse"))
     batch = new_batch_id()
-    wh.write_batch(read_star(spark, data_dir), batch)
+    star_tables = read_star(spark, data_dir)
+    wh.write_batch({t: df for t, df in star_tables.items() if tables is None or t in tables}, batch)
     wh.commit(batch, "full", "copy of the published tables")
     return wh
 
