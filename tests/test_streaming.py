@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from tests.conftest import feed_rows
-from tests.test_load_stages import TIES
 from tillstar.operators import cleaning
 from tillstar.plans import feed_reports
 from tillstar.streaming import feed_stream
