@@ -1,12 +1,12 @@
-"""Connected components of a bipartite graph, by label propagation.
-
-Nodes are entity IDs and name keys; each edge links an ID to a name. Every
-ID starts labelled with itself; each round a name takes the smallest label
-among its IDs and an ID the smallest label among its names, until no label
-changes. Both steps are grouped minimums (combined map-side, so a name with
-many IDs is no hot spot). The labels are checkpointed to the shared folder
-every round, so the lineage stays one round long and a lost executor only
-recomputes the current round.
+"""Connected components in few rounds, and identity clusters built on them.
+
+Each round rewires every node's neighbours to the smallest node nearby: first
+the larger neighbours of each node, then the smaller ones. The links turn into
+stars around the smallest node of each component after a number of rounds that
+grows with the logarithm of a chain's length, not with the length itself. Each
+step is a grouped minimum (combined map-side) and a join that adaptive
+execution splits when a node has very many neighbours. Links are checkpointed
+to the shared folder each round, so a lost executor repeats one round only.
 """
 
 from __future__ import annotations
@@ -14,43 +14,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.session import shared_dir
+from tillstar.session import materialize
+
+
+def _rewire(links: DataFrame) -> DataFrame:
+    """One round over links (a, b) with a > b."""
+    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m"))
+    upper = both.where("b > a").join(least, "a").select(
+        F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
+    least = upper.groupBy("a").agg(F.min("b").alias("m"))
+    lower = upper.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return lower.union(least.select("a", F.col("m").alias("b"))).distinct()
 
 
-def connected_components(edges: DataFrame, node: str = "node", other: str = "other",
-                         max_rounds: int = 10_000) -> DataFrame:
-    """One row per node: node, label (the smallest node of its component).
+def smallest_reachable(links: DataFrame, left: str, right: str) -> DataFrame:
+    """One row per linked node: `node`, and `label`, the smallest node that it reaches.
 
-    `edges` holds (node, other) pairs. Runs to convergence; `max_rounds` only
-    guards against a non-terminating loop and raises if reached.
+    `links` holds pairs of comparable values in either direction; pairs with a
+    null are ignored. A node linked only with itself has itself as label.
     """
-    shared_dir(edges.sparkSession)  # makes sure a checkpoint folder is set
-    links = edges.select(F.col(node).alias("n"), F.col(other).alias("o")).distinct()
-    links = links.checkpoint()
-    labels = links.select("n").distinct().withColumn("label", F.col("n"))
-    for round_no in range(1, max_rounds + 1):
-        by_other = (links.join(labels, "n").groupBy("o").agg(F.min("label").alias("olabel")))
-        updated = (links.join(by_other, "o").groupBy("n").agg(F.min("olabel").alias("new")))
-        nxt = labels.join(updated, "n", "left").select(
-            "n", F.least(F.col("label"), F.coalesce("new", "label")).alias("label"))
-        nxt = nxt.checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "n").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = nxt
-        if not changed:
-            return labels.select(F.col("n").alias(node), "label")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    a, b = F.col(left), F.col(right)
+    start = materialize(links.where(a.isNotNull() & b.isNotNull())
+                        .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
+    current, state = start.where("a > b"), None
+    while True:
+        now = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state or not now[0]:
+            break
+        state, current = now, materialize(_rewire(current))
+    nodes = start.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return nodes.join(current.withColumnRenamed("a", "node"), "node", "left").select(
+        "node", F.coalesce("b", "node").alias("label"))
 
 
 def identity_clusters(valid: DataFrame, id_col: str, name_col: str) -> DataFrame:
     """IDs grouped through shared name keys (trimmed, lower-cased names).
 
     Output: id_col, cluster_id (smallest ID of the component, by code point)
-    and cluster_size (distinct IDs in it).
+    and cluster_size (distinct IDs in it). Each ID is linked with the smallest
+    ID of each of its names; an ID without a name is a cluster of its own.
     """
     key = F.lower(F.regexp_replace(F.col(name_col), r"(?U)\A\s+|\s+\z", ""))
-    edges = valid.select(F.col(id_col).alias("node"), key.alias("other"))
-    comps = connected_components(edges)
-    sizes = comps.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comps.join(sizes, "label").select(
+    pairs = materialize(valid.select(F.col(id_col).alias("node"), key.alias("name")).distinct())
+    first = pairs.where("name is not null").groupBy("name").agg(F.min("node").alias("first"))
+    links = pairs.join(first, "name", "left").select("node", F.coalesce("first", "node").alias("first"))
+    labels = materialize(smallest_reachable(links, "node", "first"))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "label").select(
         F.col("node").alias(id_col), F.col("label").alias("cluster_id"), "cluster_size")
