@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import language_id, near_duplicates, quality_classifier, quality_rules, toxicity
+from tillstar.llm import decontamination, language_id, near_duplicates, quality_classifier, quality_rules, toxicity
 from tillstar.llm.samples import id_remainder
 from tillstar.sources.tables import read_table
 
@@ -53,3 +53,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
                          toxicity.toxicity_of(F.col("text"), model).alias("_t"))
     return scored.select("doc_id", "held_out", "_t.score", (F.col("_t.score") >= 0.7).cast("int").alias("predicted"),
                          "_t.n_exact", "_t.n_misspelled", "_t.n_quoted")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document occurs in the benchmark, and in which of its items."""
+    phrases = decontamination.benchmark_phrases(read_table(spark, data_dir, "benchmark"))
+    overlap = decontamination.benchmark_overlap(F.col("text"), phrases)
+    return read_table(spark, data_dir, "documents").select("doc_id", overlap.alias("_o")).select(
+        "doc_id", "_o.n_words", "_o.n_hit", "_o.n_items", "_o.items_sha256",
+        (F.col("_o.n_hit") > 0).alias("contaminated"), "_o.spans")
