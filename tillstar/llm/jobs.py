@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import decontamination, language_id, near_duplicates, quality_classifier, quality_rules, toxicity
+from tillstar.llm import (
+    decontamination,
+    language_id,
+    mixing,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    toxicity,
+)
 from tillstar.llm.samples import id_remainder
 from tillstar.sources.tables import read_table
 
@@ -62,3 +71,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", overlap.alias("_o")).select(
         "doc_id", "_o.n_words", "_o.n_hit", "_o.n_items", "_o.items_sha256",
         (F.col("_o.n_hit") > 0).alias("contaminated"), "_o.spans")
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents dealt at random into 40 shards whose row counts differ by one at most."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.shuffle_into_shards(rows, 40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    return mixing.mix_sources(docs).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
