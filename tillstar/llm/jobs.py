@@ -14,6 +14,7 @@ from tillstar.llm import (
     quality_rules,
     sharding,
     toxicity,
+    warc,
 )
 from tillstar.llm.samples import id_remainder
 from tillstar.sources.tables import read_table
@@ -88,3 +89,10 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     return mixing.mix_sources(docs).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives and read back; equal pages are stored once."""
+    archives = warc.write_archives(read_table(spark, data_dir, "pages"))
+    return warc.read_archives(archives).drop("payload").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
