@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,12 @@ from tillstar.llm import (
     quality_classifier,
     quality_rules,
     sharding,
+    surrogates,
     toxicity,
     warc,
 )
 from tillstar.llm.samples import id_remainder
+from tillstar.session import env_setting
 from tillstar.sources.tables import read_table
 
 
@@ -96,3 +100,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = warc.write_archives(read_table(spark, data_dir, "pages"))
     return warc.read_archives(archives).drop("payload").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with surrogates for personal data.
+
+    TILLSTAR_SURROGATE_KEY holds the secret key; without it every run draws its own.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, env_setting("TILLSTAR_SURROGATE_KEY") or secrets.token_hex(16))
