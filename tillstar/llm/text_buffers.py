@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 #: A chunk has fewer rows than this, so a row number fits in 16 bits.
 CHUNK_ROWS = 1 << 16
 
