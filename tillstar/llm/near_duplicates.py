@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.storage import stored
+from tillstar.llm.storage import sent_if_small, stored
 from tillstar.llm.text_buffers import LOWER, NOT_SPACE, chunks, gram_hashes, hashes, row_keys, words
 from tillstar.operators.components import smallest_reachable
 
@@ -212,11 +212,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = banded.join(groups.select("band", "members"), "band").join(classes.drop("set_key"), "doc_id")
     likely = _in_blocks(met, "band", F.col("members"), SKETCH_BLOCK).groupBy("band", "_one", "_other") \
         .applyInArrow(_link_by_sketch, "a long, b long")
-    families = stored(smallest_reachable(likely, "a", "b"), "families")
+    families = smallest_reachable(likely, "a", "b")
 
     sizes = families.groupBy("label").agg(F.count("*").alias("members"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    full = texts.join(families.join(sizes, "label").withColumnRenamed("node", "doc_id"), "doc_id")
+    members = stored(families.join(sizes, "label").withColumnRenamed("node", "doc_id"), "families")
+    full = texts.join(sent_if_small(members), "doc_id")
     links = _in_blocks(full, "label", F.col("members"), SET_BLOCK).groupBy("label", "_one", "_other") \
         .applyInArrow(_link_by_sets, "a long, b long")
     reached = smallest_reachable(links, "a", "b").withColumnRenamed("node", "first")
