@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import decontamination, language_id, mixing, near_duplicates, sharding
 from tillstar.llm.samples import id_remainder
-from tillstar.llm.storage import stored
+from tillstar.llm.storage import sent_if_small, stored
 from tillstar.sources.tables import read_table
 
 #: The share of a document's words that its main language needs. Below it no language is clear.
@@ -35,12 +35,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Of rows that repeat a doc_id one stays, and of rows without a doc_id one for each text.
     """
     named = docs.where("doc_id is not null")
-    verdicts = near_duplicates.near_duplicates(named)
-    kept = stored(verdicts.where("kept").groupBy("doc_id").agg(F.count("*").alias("_rows")), "kept")
-    staying = named.join(kept, "doc_id")
-    once = staying.where("_rows = 1").select(*docs.columns)
-    repeated = staying.where("_rows > 1").select(*docs.columns).dropDuplicates(["doc_id"])
-    return once.unionByName(repeated).unionByName(docs.where("doc_id is null").dropDuplicates(["text"]))
+    verdicts = stored(near_duplicates.near_duplicates(named), "verdicts")
+    dropped = stored(verdicts.where("not kept").select("doc_id").distinct(), "dropped")
+    repeated = stored(verdicts.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    staying = named.join(sent_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
+    once = staying.join(sent_if_small(repeated), "doc_id", "left_anti").select(*docs.columns)
+    again = staying.join(sent_if_small(repeated), "doc_id", "left_semi").select(*docs.columns)
+    unnamed = docs.where("doc_id is null")
+    return once.unionByName(again.dropDuplicates(["doc_id"])).unionByName(unnamed.dropDuplicates(["text"]))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
