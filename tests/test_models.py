@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tillstar.operators import cleaning
 from tillstar.plans import reports
 from tillstar.plans.forecast import forecast_monthly_revenue
-from tillstar.plans.imputation import is_blank, predict_categories, train_category_model
+from tillstar.plans.imputation import impute_categories, is_blank, predict_categories, train_category_model
 from tillstar.sources.tables import read_feed, read_star
 
 
@@ -21,6 +21,14 @@ def test_imputation_beats_the_majority_class_on_held_out_rows(spark, data_root):
     assert accuracy > 0.8 and accuracy > majority + 0.3
 
 
+def test_imputation_keeps_all_rows_and_fills_every_blank_category(spark, data_root):
+    rows = cleaning.first_copies(read_feed(spark, f"{data_root}/sf0.001"))
+    filled = impute_categories(rows)
+    assert filled.count() == rows.count()
+    assert filled.where("imputed").count() == rows.where(is_blank(F.col("category"))).count() > 0
+    assert filled.where(is_blank(F.col("category"))).count() == 0
+
+
 def test_forecast_backtest_beats_the_flat_average(spark, data_root):
     star = read_star(spark, f"{data_root}/sf0.01")
     monthly = reports.revenue_by_year_month_channel(star["sales_fact"], star["date_dim"], star["retailer_dim"])

@@ -32,10 +32,14 @@ def _features_text() -> Column:
 
 def train_category_model(rows: DataFrame) -> PipelineModel:
     """Fit the model on rows with a present category."""
-    labelled = rows.where(~is_blank(F.col("category"))).withColumn("_text", _features_text())
+    present = rows.where(~is_blank(F.col("category"))).withColumn("_key", F.lower(F.trim("category")))
+    # Spellings of one category are one class, named by the most frequent of them.
+    spellings = present.groupBy("_key", "category").count().groupBy("_key").agg(
+        F.max_by("category", F.struct("count", "category")).alias("_class"))
+    labelled = present.join(spellings, "_key").withColumn("_text", _features_text())
     pipeline = Pipeline(stages=[
-        StringIndexer(inputCol="category", outputCol="_label", handleInvalid="skip"),
-        RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}_]+", minTokenLength=2),
+        StringIndexer(inputCol="_class", outputCol="_label"),
+        RegexTokenizer(inputCol="_text", outputCol="_words", pattern=r"[^\p{L}_]+", minTokenLength=1),
         HashingTF(inputCol="_words", outputCol="_features", numFeatures=NUM_FEATURES),
         NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_pred",
                    probabilityCol="_prob", rawPredictionCol="_raw", smoothing=1.0),
@@ -46,9 +50,10 @@ def train_category_model(rows: DataFrame) -> PipelineModel:
 def predict_categories(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add `predicted_category` to every row."""
     labels = model.stages[0].labels
-    scored = model.transform(rows.withColumn("_text", _features_text()))
+    # The label indexer is for training only: rows to fill have no label.
+    scored = PipelineModel(model.stages[1:]).transform(rows.withColumn("_text", _features_text()))
     named = IndexToString(inputCol="_pred", outputCol="predicted_category", labels=labels).transform(scored)
-    return named.drop("_text", "_words", "_features", "_raw", "_prob", "_pred", "_label")
+    return named.drop("_text", "_words", "_features", "_raw", "_prob", "_pred")
 
 
 def impute_categories(rows: DataFrame) -> DataFrame:

@@ -458,8 +458,7 @@ def csv_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed records (well-formed, first copies) with blank categories predicted."""
     from tillstar.plans.imputation import impute_categories
-    rows = cleaning.first_copies(read_feed(spark, data_dir))
-    return impute_categories(rows)
+    return impute_categories(materialize(cleaning.first_copies(read_feed(spark, data_dir))))
 
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
