@@ -40,6 +40,17 @@ def test_stream_with_restart_equals_batch(spark, tmp_path, odd_dir):
     assert totals.rejected == cleaning.rejected_rows(feed).count()
 
 
+def test_files_out_of_landing_order_lose_nothing(spark, tmp_path):
+    # Made-up sales: the file with the highest numbers lands first, and a copy comes last.
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    sale = ("10", "Pen", "B1", "Office", "7", "Shop", "Online", "", "1", "5.00", "01-03-23")
+    for seq, ids in ((50, ["1"]), (10, ["2", "3"]), (70, ["1"])):
+        feed_rows(spark, [(i, *sale) for i in ids], start_seq=seq).write.mode("append").parquet(landing)
+        feed_stream.run_feed_stream(spark, landing, out, ckpt)
+    rows = feed_stream.streamed_valid_rows(spark, out).collect()
+    assert sorted(int(r.sale_id) for r in rows) == [1, 2, 3]
+
+
 def test_watermark_drops_days_already_closed(spark, tmp_path):
     # Made-up sales: the third lands after its day has been closed.
     landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))

@@ -68,10 +68,12 @@ def use_disk_backed_state(spark: SparkSession) -> None:
 
 def first_copy_updates(stream: DataFrame) -> DataFrame:
     """Per record updated in a micro-batch: its first copy and reject code."""
-    cleaned = clean_columns(stream.where(~is_malformed()))
+    # The time of a micro-batch is one value that a replay repeats: a record is new
+    # while its first and last micro-batch are the same, in whatever order files land.
+    cleaned = clean_columns(stream.where(~is_malformed())).withColumn("_batch_time", F.current_timestamp())
     return cleaned.groupBy(*FEED_DATA_COLUMNS).agg(
         F.min("row_seq").alias("row_seq"),
-        F.max("row_seq").alias("_last_seq"),
+        (F.min("_batch_time") == F.max("_batch_time")).alias("_new"),
         F.min_by("src_file", "row_seq").alias("src_file"),
         F.min_by("src_line", "row_seq").alias("src_line"),
         F.min_by("loaded_at", "row_seq").alias("loaded_at"),
@@ -82,25 +84,14 @@ def _put(df: DataFrame, out_dir: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch_id={batch_id}")
 
 
-def _seen_before(spark: SparkSession, out_dir: str, batch_id: int):
-    """Largest landing number of the micro-batches before this one."""
-    try:
-        progress = spark.read.parquet(f"{out_dir}/progress")
-    except Exception:  # first micro-batch
-        return None
-    return progress.where(F.col("batch_id") < batch_id).agg(F.max("max_seq")).collect()[0][0]
-
-
 def _write_first_copies(batch: DataFrame, batch_id: int, out_dir: str) -> None:
     spark = batch.sparkSession
-    before = _seen_before(spark, out_dir, batch_id)
     # The updates feed several writes: store them once (by batch id, so a
     # replay overwrites) and read them back, rather than re-running the
     # stateful step for each write.
     _put(batch, out_dir, "_updates", batch_id)
     batch = spark.read.parquet(f"{out_dir}/_updates/batch_id={batch_id}")
-    new = batch if before is None else batch.where(F.col("row_seq") > F.lit(before))
-    new = new.withColumn("reason", reason_of(F.col("_reject_code")))
+    new = batch.where("_new").withColumn("reason", reason_of(F.col("_reject_code")))
     valid = new.where(F.col("reason").isNull())
     _put(valid.select(*CLEAN_COLUMNS), out_dir, "valid", batch_id)
     _put(new.where(F.col("reason").isNotNull()).select("row_seq", "src_file", "src_line", "reason"),
@@ -113,10 +104,6 @@ def _write_first_copies(batch: DataFrame, batch_id: int, out_dir: str) -> None:
         F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"),
         F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected")),
         out_dir, "judged_hourly", batch_id)
-    top = batch.agg(F.max("_last_seq")).collect()[0][0]
-    seen = max([x for x in (before, top) if x is not None], default=None)
-    spark.createDataFrame([(seen,)], "max_seq long").write.mode("overwrite").parquet(
-        f"{out_dir}/progress/batch_id={batch_id}")
 
 
 def _write_arrivals(batch: DataFrame, batch_id: int, out_dir: str) -> None:
@@ -195,10 +182,13 @@ def daily_revenue_watermarked(stream: DataFrame, delay: str = "7 days") -> DataF
 
     Event time is the sale day. A day is emitted once the watermark (the
     latest sale day seen minus `delay`) passes its end; rows for a day that
-    is already closed are dropped. Copies within the watermark are dropped.
+    is already closed are dropped. Copies within the watermark are dropped, and
+    so are sales dated after the day they landed: one mistyped year would
+    close every day before it.
     """
     cleaned = clean_columns(stream.where(~is_malformed()))
-    valid = cleaned.where(reject_reason().isNull()).withColumn(
+    past = F.col("sale_date") <= F.to_date("loaded_at")
+    valid = cleaned.where(reject_reason().isNull() & past).withColumn(
         "event_time", F.col("sale_date").cast("timestamp"))
     deduped = valid.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(FEED_DATA_COLUMNS)
     return (deduped.groupBy(F.window("event_time", "1 day"), "channel")
