@@ -57,6 +57,13 @@ def fresh_subdir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; an unreachable store raises an error."""
+    jvm = spark.sparkContext._jvm
+    location = jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
 def env_setting(name: str, default: str | None = None) -> str | None:
     """Read a setting from the environment."""
     value = os.environ.get(name)
