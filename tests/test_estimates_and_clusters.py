@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tillstar.operators.components import connected_components
+from tillstar.operators.components import smallest_reachable
 from tillstar.plans import jobs
 
 
@@ -60,8 +60,9 @@ def test_connected_components_match_union_find(spark):
     # A chain that needs several rounds, a star, and a lone node.
     edges = [(f"p{i}", f"n{i // 2}") for i in range(12)] + [(f"p{i}", f"n{(i + 1) // 2}") for i in range(1, 12, 2)]
     edges += [("q1", "hub"), ("q2", "hub"), ("q3", "hub"), ("z", "alone")]
-    df = spark.createDataFrame(edges, "node string, other string")
-    got = {r.node: r.label for r in connected_components(df).collect()}
+    # Names sort behind all IDs, so every label is an ID.
+    df = spark.createDataFrame([(a, f"~{b}") for a, b in edges], "node string, other string")
+    got = {r.node: r.label for r in smallest_reachable(df, *df.columns).collect() if r.node[0] != "~"}
     assert got == _union_find(edges)
 
 

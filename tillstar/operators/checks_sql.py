@@ -6,7 +6,7 @@ FROM product_dim WHERE name IS NULL
 UNION ALL SELECT 'retailer_dim', CAST(retailer_key AS VARCHAR), 'name' FROM retailer_dim WHERE name IS NULL
 """ + "".join(
     f"UNION ALL SELECT 'date_dim', CAST(sale_date AS VARCHAR), '{c}' FROM date_dim WHERE {c} IS NULL\n"
-    for c in ("day", "month", "year", "quarter", "day_of_week", "week_of_year")) + """
+    for c in ("sale_date", "day", "month", "year", "quarter", "day_of_week", "week_of_year")) + """
 UNION ALL SELECT 'sales_fact', CAST(sale_key AS VARCHAR), 'quantity' FROM sales_fact WHERE quantity IS NULL
 UNION ALL SELECT 'sales_fact', CAST(sale_key AS VARCHAR), 'price' FROM sales_fact WHERE price IS NULL"""
 

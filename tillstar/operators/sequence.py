@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tillstar.session import materialize
 
-QUANTILE_ERROR = 0.001
+#: Error of a cut point, as a share of one bucket: buckets stay even however many there are.
+BUCKET_ERROR = 0.1
 
 
 def number_rows(df: DataFrame, order_cols: list[str], out_col: str,
@@ -38,7 +39,7 @@ def number_rows(df: DataFrame, order_cols: list[str], out_col: str,
     if not stored:
         df = materialize(df)
     lead = order_cols[0]
-    cuts = sorted({c for c in df.approxQuantile(lead, [i / n for i in range(1, n)], QUANTILE_ERROR)
+    cuts = sorted({c for c in df.approxQuantile(lead, [i / n for i in range(1, n)], BUCKET_ERROR / n)
                    if math.isfinite(c)}) if n > 1 else []
     # Bucketizer needs at least one inner cut; any value keeps the order.
     splits = [float("-inf"), *(cuts or [0.0]), float("inf")]

@@ -96,7 +96,9 @@ def feed_quality_profile(feed: DataFrame) -> DataFrame:
         F.sum(F.when(v == "", F.col("n")).otherwise(0)).cast("bigint").alias("empties"),
         F.sum(F.when(v.rlike(r"(?U)\A\s+\z"), F.col("n")).otherwise(0)).cast("bigint").alias("blanks"),
         F.count(v).alias("distinct_values"))
-    return profile
+    # Columns of an empty feed have no pairs but still get their row.
+    names = feed.sparkSession.createDataFrame([(c,) for c in FEED_DATA_COLUMNS], "column_name string")
+    return names.join(profile, "column_name", "left").fillna(0)
 
 
 def duplicate_sale_ids(valid: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ PRIMARY_KEYS = {
 REQUIRED_COLUMNS = {
     "product_dim": ["name"],
     "retailer_dim": ["name"],
-    "date_dim": ["day", "month", "year", "quarter", "day_of_week", "week_of_year"],
+    "date_dim": ["sale_date", "day", "month", "year", "quarter", "day_of_week", "week_of_year"],
     "sales_fact": ["quantity", "price"],
 }
 
