@@ -109,7 +109,7 @@ def test_fm_index_finds_every_phrase(spark):
 
 
 def test_rule_ledger_and_ablation(spark):
-    texts = ["a b c", "word " * 40, " ".join(f"w{i}" for i in range(50)), " ".join(f"word{i} #" for i in range(50)), None]
+    texts = ["one two three", "word " * 40, " ".join(f"w{i}" for i in range(50)), " ".join(f"word{i} #" for i in range(50)), None]
     ledger = quality_rules.rule_ledger(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
     kept = {r.doc_id for r in ledger.where(quality_rules.passes("v1")).collect()}
     assert kept == {2}
