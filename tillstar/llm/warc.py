@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.storage import stored
+from tillstar.llm.storage import sent_if_small, stored
 from tillstar.session import fresh_subdir
 
 ARCHIVE_BYTES = 1 << 30
@@ -83,9 +83,9 @@ def write_archives(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     equal = (rows.where((F.octet_length("html") >= least_bytes) & F.col("page_id").isNotNull())
              .groupBy("sha1").agg(F.min(F.struct("page_id", "row")).alias("first"), F.count("*").alias("n")))
     missing = rows.where("page_id is null").select("sha1").distinct().withColumn("unnamed", F.lit(True))
-    shared = equal.join(missing, "sha1", "left").where("n > 1 or unnamed").select("sha1", "first")
+    shared = stored(equal.join(missing, "sha1", "left").where("n > 1 or unnamed").select("sha1", "first"), "equal-pages")
     revisit = (F.col("first.row") != F.col("row")) & (F.octet_length("html") >= least_bytes)
-    records = rows.join(shared, "sha1", "left").select(
+    records = rows.join(sent_if_small(shared), "sha1", "left").select(
         "page_id", "url", "html", F.when(revisit, F.col("first.page_id")).alias("refers_to"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
