@@ -73,6 +73,9 @@ CASES = {
     "retailer_attribute_variants": feed_reports_sql.RETAILER_ATTRIBUTE_VARIANTS_SQL,
     "price_outliers": feed_reports_sql.PRICE_OUTLIERS_SQL,
     "load_reconciliation": feed_reports_sql.LOAD_RECONCILIATION_SQL,
+    "retailer_channel_mix": reports_sql.RETAILER_CHANNEL_MIX_SQL,
+    "late_sales_restatement": feed_reports_sql.LATE_SALES_RESTATEMENT_SQL,
+    "category_price_index": feed_reports_sql.CATEGORY_PRICE_INDEX_SQL,
     "approx_top_products": feed_reports_sql.APPROX_TOP_PRODUCTS_SQL,
 }
 

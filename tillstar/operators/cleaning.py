@@ -48,14 +48,14 @@ def clean_columns(feed: DataFrame) -> DataFrame:
     })
 
 
-def first_copies(feed: DataFrame, carry: Iterable[str] = (),
-                 order_col: str = "row_seq") -> DataFrame:
+def first_copies(feed: DataFrame, carry: Iterable[str] = (), order_col: str = "row_seq",
+                 id_columns: Iterable[str] = ID_COLUMNS) -> DataFrame:
     """One row per group of copies among well-formed records.
 
     Copies are equal on all twelve cleaned columns, nulls equal to nulls. The
     row kept is the copy with the smallest `order_col` (unique per record);
     `carry` names extra columns taken from that copy, joined back on it.
-    `copies_in_group` counts the group's rows.
+    `copies_in_group` counts the group's rows. `id_columns` must be digits.
     """
     carry = [c for c in carry if c != order_col]
     cleaned = clean_columns(feed.where(~is_malformed()))
@@ -64,7 +64,7 @@ def first_copies(feed: DataFrame, carry: Iterable[str] = (),
     # the aggregation would be moved below it and clean every row twice.
     grouped = cleaned.groupBy(*FEED_DATA_COLUMNS).agg(
         F.min(order_col).alias(order_col), F.count(F.lit(1)).alias("copies_in_group"),
-        F.max(reject_code()).alias("_reject_code"))
+        F.max(reject_code(id_columns)).alias("_reject_code"))
     firsts = grouped.select(order_col, *FEED_DATA_COLUMNS, "copies_in_group", "_reject_code")
     if not carry:
         return firsts
@@ -75,9 +75,9 @@ def first_copies(feed: DataFrame, carry: Iterable[str] = (),
         order_col, *FEED_DATA_COLUMNS, *carry, "copies_in_group", "_reject_code")
 
 
-def ids_are_valid() -> Column:
-    """All three source IDs are non-empty ASCII digit strings."""
-    return reduce(lambda a, b: a & b, [is_plain_digits(F.col(c)) for c in ID_COLUMNS])
+def ids_are_valid(id_columns: Iterable[str] = ID_COLUMNS) -> Column:
+    """The given source IDs, by default all three, are non-empty ASCII digit strings."""
+    return reduce(lambda a, b: a & b, [is_plain_digits(F.col(c)) for c in id_columns], F.lit(True))
 
 
 def text_fits() -> Column:
@@ -86,11 +86,11 @@ def text_fits() -> Column:
                   [fits_length(F.col(c), n) for c, n in FEED_TEXT_LIMITS.items()])
 
 
-def reject_code() -> Column:
+def reject_code(id_columns: Iterable[str] = ID_COLUMNS) -> Column:
     """0 for a valid de-duplicated row, else 1 + the index of its first failing check."""
     qty, price = F.col("quantity"), F.col("price")
     return (
-        F.when(~ids_are_valid(), F.lit(1))
+        F.when(~ids_are_valid(id_columns), F.lit(1))
         .when(qty.isNull() | (qty <= 0), F.lit(2))
         .when(price.isNull() | (price <= 0), F.lit(3))
         .when(F.col("sale_date").isNull(), F.lit(4))
@@ -140,9 +140,10 @@ def valid_rows(feed: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
         *CLEAN_COLUMNS, *[c for c in carry if c != "row_seq"])
 
 
-def judged_first_copies(feed: DataFrame, carry: Iterable[str] = ()) -> DataFrame:
+def judged_first_copies(feed: DataFrame, carry: Iterable[str] = (),
+                        id_columns: Iterable[str] = ID_COLUMNS) -> DataFrame:
     """First copies with `reason` (null for valid rows) and their group size."""
-    return first_copies(feed, carry).withColumn("reason", reason_of(F.col("_reject_code"))).drop(
+    return first_copies(feed, carry, id_columns=id_columns).withColumn("reason", reason_of(F.col("_reject_code"))).drop(
         "_reject_code")
 
 

@@ -7,7 +7,7 @@ text varies, and what the load would publish.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import price_marker
@@ -127,30 +127,65 @@ def retailer_attribute_variants(valid: DataFrame) -> DataFrame:
         .where(F.col("variants") > 1))
 
 
-def lower_median_by(valid: DataFrame, key: str, value: str) -> DataFrame:
-    """Exact lower median (the ceil(n/2)-th smallest value) per key.
+def lower_median_by(valid: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Exact lower median (the ceil(n/2)-th smallest value) per key combination.
 
     Values are first counted per (key, value), so the window that accumulates
     counts holds one row per distinct value of a key, not one per row: a key
     on a large share of the rows does not overload a task.
     """
-    counts = valid.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    w_cum = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy(key)
-    cum = counts.select(key, value, F.sum("_n").over(w_cum).alias("_cum"),
+    counts = valid.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    w_cum = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    w_all = Window.partitionBy(*keys)
+    cum = counts.select(*keys, value, F.sum("_n").over(w_cum).alias("_cum"),
                         F.sum("_n").over(w_all).alias("_total"))
     return (cum.where(F.col("_cum") >= F.ceil(F.col("_total") / 2))
-            .groupBy(key).agg(F.min(value).alias("median_" + value)))
+            .groupBy(*keys).agg(F.min(value).alias("median_" + value)))
 
 
 def price_outliers(valid: DataFrame, factor: int = 10) -> DataFrame:
     """Valid rows priced above `factor` times, or below 1/`factor` of, the
-    product's lower median price. `valid` must carry price_raw."""
-    medians = lower_median_by(valid, "product_id", "price")
+    product's lower median price."""
+    medians = lower_median_by(valid, ["product_id"], "price")
     joined = valid.join(medians, "product_id")
     m, p = F.col("median_price"), F.col("price")
     return (joined.where((p > m * factor) | (p * factor < m))
-            .select("row_seq", "product_id", "price", "price_raw", "median_price"))
+            .select("row_seq", "product_id", "price", "median_price"))
+
+
+def late_sales_restatement(valid: DataFrame) -> DataFrame:
+    """How each sale month's revenue grew with the months in which its sales landed.
+
+    months_late is 0 for sales that landed in their own month, and negative for
+    sales dated after they landed. `valid` must carry loaded_at.
+    """
+    late = (F.year("loaded_at") - F.year("sale_date")) * 12 + F.month("loaded_at") - F.month("sale_date")
+    added = valid.groupBy(F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
+                          late.alias("months_late")).agg(F.sum(revenue()).cast(REVENUE_TYPE).alias("added_sales"))
+    month = Window.partitionBy("year", "month")  # one row per landing month
+    known = F.sum("added_sales").over(month.orderBy("months_late")).cast(REVENUE_TYPE)
+    return added.withColumn("known_sales", known).withColumn(
+        "known_share", F.col("known_sales").cast("double") / F.sum("added_sales").over(month).cast("double"))
+
+
+def category_price_index(valid: DataFrame) -> DataFrame:
+    """Yearly price index per category (Fisher's) over the products sold in this year and the one before.
+
+    A product's price in a year is its lower median; quantities of both years
+    weigh it, so a change in what was sold does not pass for a change in price.
+    """
+    item = ["category", "product_id", "year"]
+    sales = valid.withColumn("year", F.year("sale_date"))
+    yearly = lower_median_by(sales, item, "price").join(sales.groupBy(*item).agg(F.sum("quantity").alias("q")), item)
+    history = Window.partitionBy("category", "product_id").orderBy("year")  # one row per year
+    pairs = yearly.select("category", "year", F.col("median_price").alias("p"), "q", *[
+        F.lag(c).over(history).alias(f"last_{name}") for c, name in (("year", "year"), ("median_price", "p"), ("q", "q"))])
+
+    def ratio(quantity: str) -> Column:
+        now, before = (F.sum(F.col(p) * F.col(quantity)).cast("double") for p in ("p", "last_p"))
+        return now / before
+    return pairs.where("last_year = year - 1").groupBy("category", "year").agg(
+        F.count(F.lit(1)).alias("items"), F.sqrt(ratio("last_q") * ratio("q")).alias("price_index"))
 
 
 def load_reconciliation(valid: DataFrame, fact: DataFrame) -> DataFrame:

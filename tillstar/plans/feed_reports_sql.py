@@ -76,3 +76,23 @@ FULL JOIN (SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date
 APPROX_TOP_PRODUCTS_SQL = feed_sql("""
 SELECT product_id, CAST(sum(quantity) AS BIGINT) AS units FROM valid GROUP BY 1
 HAVING sum(quantity) > 0.01 * (SELECT sum(quantity) FROM valid)""")
+LATE_SALES_RESTATEMENT_SQL = feed_sql("""
+SELECT year, month, months_late, added_sales,
+       CAST(sum(added_sales) OVER (PARTITION BY year, month ORDER BY months_late) AS DECIMAL(38,6)) AS known_sales,
+       CAST(sum(added_sales) OVER (PARTITION BY year, month ORDER BY months_late) AS DOUBLE)
+         / CAST(sum(added_sales) OVER (PARTITION BY year, month) AS DOUBLE) AS known_share
+FROM (SELECT CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
+             CAST(date_diff('month', sale_date, CAST(loaded_at AS DATE)) AS INTEGER) AS months_late,
+             CAST(sum(price * quantity) AS DECIMAL(38,6)) AS added_sales FROM valid GROUP BY 1, 2, 3)""")
+CATEGORY_PRICE_INDEX_SQL = feed_sql("""
+SELECT category, year, count(*) AS items, sqrt(sum(p * q0) / sum(p0 * q0) * sum(p * q) / sum(p0 * q)) AS price_index
+FROM (WITH yearly AS (
+        SELECT category, product_id, year, sum(quantity) AS q,
+               CAST(min(price) FILTER (WHERE i >= ceil(n / 2.0)) AS DOUBLE) AS p
+        FROM (SELECT *, CAST(year(sale_date) AS INTEGER) AS year,
+                     row_number() OVER (PARTITION BY category, product_id, year(sale_date) ORDER BY price) AS i,
+                     count(*) OVER (PARTITION BY category, product_id, year(sale_date)) AS n FROM valid)
+        GROUP BY 1, 2, 3)
+      SELECT a.*, b.p AS p0, b.q AS q0 FROM yearly a JOIN yearly b
+        ON a.category = b.category AND a.product_id = b.product_id AND b.year = a.year - 1)
+GROUP BY 1, 2""")

@@ -246,6 +246,11 @@ def retailer_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.retailer_revenue_ranking(s["sales_fact"], s["retailer_dim"])
 
 
+def retailer_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _star(spark, data_dir)
+    return reports.retailer_channel_mix(s["sales_fact"], s["retailer_dim"])
+
+
 def unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _star(spark, data_dir)
     return reports.unsold_products(s["product_dim"], s["sales_fact"])
@@ -328,8 +333,18 @@ def retailer_attribute_variants(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    feed = read_feed(spark, data_dir).withColumn("price_raw", F.col("price"))
-    return feed_reports.price_outliers(cleaning.valid_rows(feed, ["price_raw"]))
+    """Valid rows priced far from their product's usual price, with the price as typed."""
+    found = feed_reports.price_outliers(_valid_once(spark, data_dir))
+    typed = read_feed(spark, data_dir).select("row_seq", F.col("price").alias("price_raw"))
+    return found.join(typed, "row_seq").select("row_seq", "product_id", "price", "price_raw", "median_price")
+
+
+def late_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_reports.late_sales_restatement(_valid(spark, data_dir, ["loaded_at"]))
+
+
+def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_reports.category_price_index(_valid_once(spark, data_dir))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,8 +463,9 @@ def csv_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed records written to a landing table, quarantined ones to another."""
     lines = read_table(spark, data_dir, "feed_lines")
     base = fresh_subdir(spark, "csv_landing")
-    csv_lines.malformed_records(lines).write.parquet(f"{base}/quarantine")
-    csv_lines.ingest(lines).write.parquet(f"{base}/records")
+    good, malformed = csv_lines.parse(lines)
+    malformed.write.parquet(f"{base}/quarantine")
+    good.write.parquet(f"{base}/records")
     return spark.read.parquet(f"{base}/records")
 
 

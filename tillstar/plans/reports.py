@@ -139,6 +139,20 @@ def retailer_revenue_ranking(fact: DataFrame, retailer_dim: DataFrame) -> DataFr
     return rank_descending(by_name, "total_sales", "sales_rank")
 
 
+def retailer_channel_mix(fact: DataFrame, retailer_dim: DataFrame) -> DataFrame:
+    """Each retailer name's revenue by channel, its share, and how many channels the name has.
+
+    A name with several channels is merged by the reports that group by name.
+    """
+    totals = fact_totals(fact, ["retailer_key"])
+    joined = totals.join(_dim(retailer_dim, "retailer_key", {"retailer_name": "name", "channel": "channel"}),
+                         "retailer_key")
+    by_channel = joined.groupBy("retailer_name", "channel").agg(_sum_revenue().alias("total_sales"))
+    name = Window.partitionBy("retailer_name")  # one row per channel of the name
+    return by_channel.select("*", _share(F.col("total_sales"), F.sum("total_sales").over(name)).alias("share"),
+                             F.count(F.lit(1)).over(name).alias("channels"))
+
+
 def rank_descending(df: DataFrame, value: str, out: str) -> DataFrame:
     """Add `out` = 1 + the number of rows with a higher `value` (null highest).
 

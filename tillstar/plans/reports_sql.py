@@ -130,3 +130,12 @@ SELECT f.retailer_key, f.product_key, f.sale_key, f.sale_date, f.quantity, f.pri
        p.name AS product_name, p.brand, p.category, r.name AS retailer_name, r.channel, r.location
 FROM sales_fact f JOIN product_dim p ON f.product_key = p.product_key
 JOIN retailer_dim r ON f.retailer_key = r.retailer_key"""
+
+RETAILER_CHANNEL_MIX_SQL = """
+SELECT retailer_name, channel, total_sales,
+       CASE WHEN sum(total_sales) OVER w <> 0
+            THEN CAST(total_sales AS DOUBLE) / CAST(sum(total_sales) OVER w AS DOUBLE) END AS share,
+       count(*) OVER w AS channels
+FROM (SELECT r.name AS retailer_name, r.channel, CAST(sum(f.price * f.quantity) AS DECIMAL(38,6)) AS total_sales
+      FROM sales_fact f JOIN retailer_dim r USING (retailer_key) GROUP BY 1, 2)
+WINDOW w AS (PARTITION BY retailer_name)"""

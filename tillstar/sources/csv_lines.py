@@ -115,9 +115,18 @@ def _checked_records(lines: DataFrame, block_size: int) -> tuple[DataFrame, Data
     return placed, counted
 
 
+def parse(lines: DataFrame, block_size: int = 1 << 16) -> tuple[DataFrame, DataFrame]:
+    """What `ingest` and `malformed_records` give, with the lines parsed once for both."""
+    placed, counted = _checked_records(lines, block_size)
+    return _good_records(placed, counted), _bad_records(counted)
+
+
 def malformed_records(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     """Quarantined records: file_name, line_no, reason, fields, expected."""
-    _, counted = _checked_records(lines, block_size)
+    return _bad_records(_checked_records(lines, block_size)[1])
+
+
+def _bad_records(counted: DataFrame) -> DataFrame:
     reason = (F.when(~F.coalesce(F.col("ok"), F.lit(False)), F.lit("bad_header"))
               .when(F.col("fields") != F.col("expected"), F.lit("malformed")))
     return counted.select("file_name", "line_no", reason.alias("reason"), "fields",
@@ -127,10 +136,14 @@ def malformed_records(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
 def ingest(lines: DataFrame, block_size: int = 1 << 16) -> DataFrame:
     """Feed records of well-formed files: file_name, line_no and the twelve values.
 
-    Only records with the header's field count are assembled, so an unclosed
-    quote that swallows the rest of a file never becomes one huge group.
+    Only records with the header's field count are assembled. An unclosed quote
+    swallows the rest of its file; unless it opens in the last column, the field
+    count tells, and that text is never gathered.
     """
-    placed, counted = _checked_records(lines, block_size)
+    return _good_records(*_checked_records(lines, block_size))
+
+
+def _good_records(placed: DataFrame, counted: DataFrame) -> DataFrame:
     good = counted.where(F.col("ok") & (F.col("fields") == F.col("expected")))
     recs = _assemble(placed, good).join(good.select("file_name", "line_no", "_names"),
                                         ["file_name", "line_no"])
