@@ -8,6 +8,8 @@ line its number without moving or sorting any text.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def _qualified(spark: SparkSession, path: str) -> str:
     """The path as a URL, as Spark names the files it reads."""
     location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     store = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return store.makeQualified(location).toUri().toString()
+    return re.sub("^file:/+", "file:/", store.makeQualified(location).toUri().toString())
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -29,7 +31,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     root = _qualified(spark, path)
     found = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(path, lineSep="\n")
-             .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
+             .select(F.regexp_replace("_metadata.file_path", "^file:/+", "file:/").alias("file"), F.col("_metadata.file_block_start").alias("split"),
                      F.monotonically_increasing_id().alias("row"), F.col("value").alias("text")))
     lines = materialize(found)
     splits = lines.groupBy("file", "split").agg(F.min("row").alias("first"), F.count("*").alias("n"))
