@@ -32,7 +32,7 @@ def test_lines_keep_their_numbers_across_splits(spark, tmp_path, small_splits):
     assert [single.count(), single.first().file_name] == [300, "a b.csv"]
 
 
-def test_load_from_a_folder_checks_the_named_ids(spark, tmp_path, small_splits):
+def test_load_from_a_folder_checks_the_named_ids(spark, tmp_path):
     # Made-up uploads: a quoted line break, a sale without a number, a bad product number.
     (tmp_path / "up").mkdir()
     (tmp_path / "up" / "1.csv").write_text("\n".join([
