@@ -41,5 +41,5 @@ def test_forecast_backtest_beats_the_flat_average(spark, data_root):
     avg = train.groupBy("channel").agg(F.avg("total_sales").alias("a"))
     flat = joined.join(avg, "channel").agg(F.sum(F.abs(F.col("a") - F.col("total_sales")))).collect()[0][0]
     assert joined.count() > 0
-    assert float(err) <= float(flat) * 1.1, (err, flat)
+    assert float(err) < float(flat), (err, flat)
     assert fc.groupBy("channel").count().where("count != 12").count() == 0

@@ -1,8 +1,8 @@
 """Cheap estimates at scale: distinct counts, quantiles and heavy hitters.
 
-Distinct counts use HyperLogLog++ and quantiles Greenwald-Khanna summaries,
-both mergeable partial aggregates, so each group's state stays small however
-many rows it has.
+Quantiles use Greenwald-Khanna summaries, whose state stays small however many
+rows a group has. Distinct counts have very many groups of few rows each, where
+a sketch per group would be larger than its rows, so they are counted in two steps.
 """
 
 from __future__ import annotations
@@ -10,19 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ sketch: 5% error is then
-# more than four standard deviations away.
-DISTINCT_RSD = 0.01
 # Quantile accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_products_by_retailer_month(valid: DataFrame) -> DataFrame:
-    """Exact row counts and estimated distinct products per retailer name and month."""
-    return valid.groupBy("retailer_name", F.year("sale_date").alias("year"),
-                         F.month("sale_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("product_id", DISTINCT_RSD).alias("products"))
+    """Row counts and distinct products per retailer name and month.
+
+    Rows are first counted per product, combined before the shuffle, so a busy
+    month of a large retailer is spread over its products.
+    """
+    month = ["retailer_name", "year", "month"]
+    per_product = valid.groupBy("retailer_name", F.year("sale_date").alias("year"), F.month("sale_date").alias("month"),
+                                "product_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_product.groupBy(*month).agg(F.sum("n").alias("rows"), F.count("product_id").alias("products"))
 
 
 def price_quantiles_by_category(valid: DataFrame) -> DataFrame:

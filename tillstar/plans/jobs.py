@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstar.operators import checks, cleaning, merge, star
 from tillstar.operators.components import identity_clusters
 from tillstar.plans import estimates, feed_reports, load, reports
+from tillstar.schemas import STAR_TABLES
 from tillstar.session import fresh_subdir, materialize
 from tillstar.sources import csv_lines
 from tillstar.sources.tables import read_feed, read_star, read_table, table_path
@@ -386,8 +387,8 @@ def retailer_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Date rows the published calendar lacks, appended to a copy of it."""
-    wh = _published_copy(spark, data_dir, ["date_dim"])
+    """Date rows the published calendar lacks, appended to it in a warehouse of their own."""
+    wh = _published(spark, data_dir)
     added = merge.insert_missing_dates(wh.read("date_dim"), _valid(spark, data_dir))
     batch = new_batch_id()
     wh.write_batch({"date_dim": added}, batch)
@@ -395,19 +396,16 @@ def insert_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read_batch("date_dim", batch)
 
 
-def _published_copy(spark: SparkSession, data_dir: str, tables=None) -> Warehouse:
-    """A warehouse in the shared folder holding the given star tables as published."""
+def _published(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse over the data folder's star tables, which stay where they are."""
     wh = Warehouse(spark, fresh_subdir(spark, "warehouse"))
-    batch = new_batch_id()
-    star_tables = read_star(spark, data_dir)
-    wh.write_batch({t: df for t, df in star_tables.items() if tables is None or t in tables}, batch)
-    wh.commit(batch, "full", "copy of the published tables")
+    wh.adopt({t: table_path(data_dir, t) for t in STAR_TABLES})
     return wh
 
 
 def warehouse_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into (a copy of) the published warehouse; the new facts."""
-    wh = _published_copy(spark, data_dir)
+    """Merge the feed into a warehouse over the published tables; the new facts."""
+    wh = _published(spark, data_dir)
     added = load.merge_feed(spark, wh, read_feed(spark, data_dir))
     return added["sales_fact"]
 
@@ -428,18 +426,15 @@ def csv_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the given tables, leave a later unfinished run, and scan the facts."""
-    wh = _published_copy(spark, data_dir)
-    unfinished = new_batch_id()
-    wh.write_batch({"sales_fact": read_table(spark, data_dir, "sales_fact")}, unfinished)
-    return wh.read("sales_fact")
+    """The facts of the latest finished publication."""
+    return _published(spark, data_dir).read("sales_fact")
 
 
 def star_tables_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the namespace and the four tables over the data folder's tables."""
     return create_star_tables(
         spark, "retail_star",
-        {t: table_path(data_dir, t) for t in ("product_dim", "retailer_dim", "date_dim", "sales_fact")})
+        {t: table_path(data_dir, t) for t in STAR_TABLES})
 
 
 def jdbc_publish(spark: SparkSession, data_dir: str) -> DataFrame:
