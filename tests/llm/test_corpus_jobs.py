@@ -134,6 +134,28 @@ def test_surrogates_keep_form_and_identity(spark):
     assert phones[1] == phones[3] and phones[2] == phones[4]
 
 
+def test_surrogates_cover_whole_names_and_later_mentions(spark):
+    # The people are made up, or known to everybody.
+    texts = ["Anna Maria Smith came. Smith said so, SMITH's friend too, and Anna left.", "Mr John Robert Smith paid.",
+             "We met Dr. Smith and Smith-led teams.", "Then John F. Kennedy spoke. The Kennedy plan won.",
+             "Kevin Miller. Miller agreed.", "Frau Prof. Dr. Schmidt rief Charles de Gaulle an.",
+             "Иван Иванов и Анна Иванова. Иванова ушла.", "Ask Anna Smith Anna.Smith@mail.com The end. The Smithy stays."]
+    rows = surrogates.replace_personal_data(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "test key").collect()
+    got = {r.doc_id: r.text for r in rows}
+    left = r"(?i)\b(Anna|Maria|Smith|John|Robert|F\.|Kennedy|Kevin|Miller|Schmidt|Charles|Gaulle|Иван|Иванова?)\b"
+    assert not {i: t for i, t in got.items() if re.search(left, t)}
+    smith = re.fullmatch(r"\w+ \w+ (\w+) came\. (\w+) said so, (\w+)'s friend too, and \w+ left\.", got[0])
+    assert smith[1] == smith[2] == smith[3].capitalize()
+    assert re.fullmatch(rf"Mr \w+ \w+ {smith[1]} paid\.", got[1])
+    assert got[2] == f"We met Dr. {smith[1]} and {smith[1]}-led teams."
+    assert re.fullmatch(r"Then \w+ \w\. (\w+) spoke\. The \1 plan won\.", got[3])
+    assert re.fullmatch(r"Frau Prof\. Dr\. \w+ rief \w+ de \w+ an\.", got[5])
+    assert re.fullmatch(r"\w+ (\w+) и \w+ \1а\. \1а ушла\.", got[6])
+    assert re.fullmatch(r"Ask \w+ \w+ [\w.]+@[\w.]+ The end\. The Smithy stays\.", got[7])
+    assert {r.doc_id: r.n_surrogates for r in rows}[0] == 4
+
+
 def test_archives_split_anywhere():
     rng = random.Random(5)
     payloads = [rng.randbytes(rng.choice([0, 9, 4000, 90_000])) for _ in range(40)]
