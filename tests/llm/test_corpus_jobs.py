@@ -186,6 +186,25 @@ def test_automaton_allows_one_edit():
     assert all(found[w][0] == -1 for w in ("idt", "scam", "id"))
 
 
+@pytest.fixture(scope="module")
+def toxicity_hits(spark):
+    """The numbers of hits in texts, for a lexicon of two terms."""
+    terms = ("idiot", "moron")
+    model = toxicity.ToxicityModel(terms, np.ones(2), toxicity.build_automaton(terms), np.array([1.0, 1.0, 0.0, -1.0]))
+
+    def hits(texts):
+        rows = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+        return [tuple(r.t)[1:] for r in rows.select("id", toxicity.toxicity_of(F.col("text"), model).alias("t"))
+                .orderBy("id").collect()]
+    return hits
+
+
+def test_disguised_terms_are_found(toxicity_hits):
+    # Insults made up for the test.
+    got = toxicity_hits(["you idi0t", "m0ron!", "an id*ot, he is", "idiot-free moron.", "version 2.0 of a-b", None])
+    assert [g[:2] for g in got] == [(0, 1), (0, 1), (0, 1), (2, 0), (0, 0), (0, 0)]
+
+
 def test_forward_backward_equals_all_paths():
     import itertools
     rng = np.random.default_rng(6)

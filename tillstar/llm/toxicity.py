@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm.samples import labelled_texts, logistic_weights
 from tillstar.llm.storage import stored
-from tillstar.llm.text_buffers import LETTERS, LOWER, text_function, words
+from tillstar.llm.text_buffers import ALPHANUMERIC, LETTERS, LOWER, Words, text_function, words
 
 #: The model is fitted on about so many labelled documents at most.
 TRAINING_DOCUMENTS = 12_000
@@ -34,6 +34,9 @@ EDIT_LENGTH = 5
 CONTEXT_WORDS = 4
 QUOTED_WEIGHT = 0.25
 QUOTATION_MARKS = "\"'`«»‘’“”„"
+#: Letters, and what stands for a letter in disguised words such as "idi0t" or "id*ot".
+DISGUISED = ALPHANUMERIC.copy()
+DISGUISED[list(b"!#$%&*+-.@^_|~")] = True
 #: Words that report what somebody else said.
 REPORTING_WORDS = {"called", "said", "says", "quote", "quoted", "word", "term", "slur", "insult",
                    "sagte", "nannte", "wort", "zitat", "dit", "mot", "appelé", "dijo", "palabra", "llamó"}
@@ -158,24 +161,43 @@ def match_terms(automaton: Automaton, data: np.ndarray, start: np.ndarray, end:
     return result
 
 
+def _hits(automaton: Automaton, data: np.ndarray, offsets: np.ndarray,
+          found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, last word and state of each hit.
+
+    Words that only digits or symbols part are also read as one, unless one of them is a hit by itself.
+    """
+    state = match_terms(automaton, data, found.start, found.end)
+    single = automaton.term[state] >= 0
+    joined = words(data, offsets, DISGUISED)
+    first, after = np.searchsorted(found.start, joined.start), np.searchsorted(found.start, joined.end)
+    before = np.concatenate([[0], np.cumsum(single)])
+    several = (after - first > 1) & (before[after] == before[first])
+    first, last = first[several], after[several] - 1
+    whole = match_terms(automaton, data, found.start[first], found.end[last])
+    disguised = automaton.term[whole] >= 0
+    hit = np.flatnonzero(single)
+    return (np.concatenate([hit, first[disguised]]), np.concatenate([hit, last[disguised]]),
+            np.concatenate([state[hit], whole[disguised]]))
+
+
 def _evidence(terms: tuple[str, ...], strength: np.ndarray, automaton: Automaton,
               data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per text: inputs of the logistic model; and counts of exact, misspelled and quoted hits."""
     data = LOWER[data]
     found = words(data, offsets, LETTERS)
     rows, row = len(offsets) - 1, found.row
-    state = match_terms(automaton, data, found.start, found.end)
-    hit = np.flatnonzero(automaton.term[state] >= 0)
+    hit, last, state = _hits(automaton, data, offsets, found)
     near, quoted = row[hit], np.zeros(len(hit), bool)
-    for i, (word, text) in enumerate(zip(hit, near, strict=True)):
+    for i, (word, end, text) in enumerate(zip(hit, last, near, strict=True)):
         low = max(found.bounds[text], word - CONTEXT_WORDS)
-        high = min(found.bounds[text + 1], word + CONTEXT_WORDS + 1) - 1
+        high = min(found.bounds[text + 1], end + CONTEXT_WORDS + 1) - 1
         left = bytes(data[found.start[low]:found.start[word]]).decode()
-        right = bytes(data[found.end[word]:found.end[high]]).decode()
+        right = bytes(data[found.end[end]:found.end[high]]).decode()
         marked = any(m in left for m in QUOTATION_MARKS) and any(m in right for m in QUOTATION_MARKS)
         quoted[i] = marked or not REPORTING_WORDS.isdisjoint(left.split()) or not REPORTING_WORDS.isdisjoint(right.split())
-    exact = automaton.edits[state[hit]] == 0
-    weight = strength[automaton.term[state[hit]]] * np.where(quoted, QUOTED_WEIGHT, 1.0)
+    exact = automaton.edits[state] == 0
+    weight = strength[automaton.term[state]] * np.where(quoted, QUOTED_WEIGHT, 1.0)
     sums = [np.bincount(near, weight * k, rows) for k in (exact, ~exact)]
     size = np.maximum(20, np.diff(found.bounds))
     inputs = np.stack([np.log1p(sums[0]), np.log1p(sums[1]), np.log1p(100 * sums[0] / size), np.ones(rows)], axis=1)
