@@ -205,6 +205,14 @@ def test_disguised_terms_are_found(toxicity_hits):
     assert [g[:2] for g in got] == [(0, 1), (0, 1), (0, 1), (2, 0), (0, 0), (0, 0)]
 
 
+def test_apostrophes_are_no_quotation(toxicity_hits):
+    # Insults made up for the test.
+    abuse = ["you're a moron and don't know", "you’re a moron and don’t know", "c'est l'idiot qu'il faut", '"No" you moron "yes"']
+    quotes = ['it was "you moron" again', "it was 'you moron' again", "it was “moron” again", "« idiot » again", "„Idiot“ again"]
+    assert [g[2] for g in toxicity_hits(abuse)] == [0] * 4
+    assert [g[2] for g in toxicity_hits(quotes)] == [1] * 5
+
+
 def test_forward_backward_equals_all_paths():
     import itertools
     rng = np.random.default_rng(6)

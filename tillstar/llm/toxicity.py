@@ -33,7 +33,8 @@ EDIT_LENGTH = 5
 #: Words on each side that decide whether a hit is quoted, and the weight of a quoted hit.
 CONTEXT_WORDS = 4
 QUOTED_WEIGHT = 0.25
-QUOTATION_MARKS = "\"'`«»‘’“”„"
+#: Marks that open a quotation, and those that close it.
+QUOTATION_MARKS = {'"': '"', "'": "'", "`": "`'", "“": "”", "”": "”", "„": "“”", "‘": "’", "’": "’", "‚": "‘’", "«": "»", "»": "«"}
 #: Letters, and what stands for a letter in disguised words such as "idi0t" or "id*ot".
 DISGUISED = ALPHANUMERIC.copy()
 DISGUISED[list(b"!#$%&*+-.@^_|~")] = True
@@ -161,6 +162,34 @@ def match_terms(automaton: Automaton, data: np.ndarray, start: np.ndarray, end:
     return result
 
 
+def _without_punctuation(data: np.ndarray) -> np.ndarray:
+    """Spaces for « and » and for U+2000 to U+203F (curly quotation marks, dashes), whose bytes count as letters else."""
+    plain = data.copy()
+    lead = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
+    for k in range(3):
+        plain[lead + k] = 0x20
+    lead = np.flatnonzero((data[:-1] == 0xC2) & ((data[1:] == 0xAB) | (data[1:] == 0xBB)))
+    for k in range(2):
+        plain[lead + k] = 0x20
+    return plain
+
+
+def _between_marks(left: str, hit: str, right: str) -> bool:
+    """Whether a quotation opens before the hit and closes after it; apostrophes within words are no marks."""
+    text, start, end = f" {left}{hit}{right} ", len(left) + 1, len(left) + len(hit) + 1
+
+    def closes(at: int, marks: str) -> bool:
+        return text[at] in marks and not text[at + 1].isalnum() and (text[at] in "»" or not text[at - 1].isspace())
+
+    for at in range(1, start):
+        marks = QUOTATION_MARKS.get(text[at])
+        opens = marks and not text[at - 1].isalnum() and (text[at] == "«" or not text[at + 1].isspace())
+        if opens and not any(closes(i, marks) for i in range(at + 1, start)) \
+                and any(closes(i, marks) for i in range(end, len(text) - 1)):
+            return True
+    return False
+
+
 def _hits(automaton: Automaton, data: np.ndarray, offsets: np.ndarray,
           found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, last word and state of each hit.
@@ -169,7 +198,7 @@ def _hits(automaton: Automaton, data: np.ndarray, offsets: np.ndarray,
     """
     state = match_terms(automaton, data, found.start, found.end)
     single = automaton.term[state] >= 0
-    joined = words(data, offsets, DISGUISED)
+    joined = words(_without_punctuation(data), offsets, DISGUISED)
     first, after = np.searchsorted(found.start, joined.start), np.searchsorted(found.start, joined.end)
     before = np.concatenate([[0], np.cumsum(single)])
     several = (after - first > 1) & (before[after] == before[first])
@@ -185,7 +214,7 @@ def _evidence(terms: tuple[str, ...], strength: np.ndarray, automaton: Automaton
               data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per text: inputs of the logistic model; and counts of exact, misspelled and quoted hits."""
     data = LOWER[data]
-    found = words(data, offsets, LETTERS)
+    found = words(_without_punctuation(data), offsets, LETTERS)
     rows, row = len(offsets) - 1, found.row
     hit, last, state = _hits(automaton, data, offsets, found)
     near, quoted = row[hit], np.zeros(len(hit), bool)
@@ -194,8 +223,11 @@ def _evidence(terms: tuple[str, ...], strength: np.ndarray, automaton: Automaton
         high = min(found.bounds[text + 1], end + CONTEXT_WORDS + 1) - 1
         left = bytes(data[found.start[low]:found.start[word]]).decode()
         right = bytes(data[found.end[end]:found.end[high]]).decode()
-        marked = any(m in left for m in QUOTATION_MARKS) and any(m in right for m in QUOTATION_MARKS)
-        quoted[i] = marked or not REPORTING_WORDS.isdisjoint(left.split()) or not REPORTING_WORDS.isdisjoint(right.split())
+        # With the marks around the outermost words.
+        before = bytes(data[found.end[low - 1] if low > found.bounds[text] else offsets[text]:found.start[word]]).decode()
+        after = bytes(data[found.end[end]:found.start[high + 1] if high + 1 < found.bounds[text + 1]
+                           else offsets[text + 1]]).decode()
+        quoted[i] = _between_marks(before, bytes(data[found.start[word]:found.end[end]]).decode(), after) or not REPORTING_WORDS.isdisjoint(left.split()) or not REPORTING_WORDS.isdisjoint(right.split())
     exact = automaton.edits[state] == 0
     weight = strength[automaton.term[state]] * np.where(quoted, QUOTED_WEIGHT, 1.0)
     sums = [np.bincount(near, weight * k, rows) for k in (exact, ~exact)]
@@ -217,7 +249,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fold: Column, bound: int =
     listed = sample.where(part > 0)
     toxic, clean = listed.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count_if(F.col("label") == 0)).first()
     uses = listed.select("label", F.explode(F.array_distinct(
-        F.regexp_extract_all(small, F.lit(r"([a-z\x{80}-\x{10FFFF}]{%d,40})" % SHORTEST_TERM)))).alias("term"))
+        F.regexp_extract_all(small, F.lit(r"([a-z\x{80}-\x{10FFFF}&&[^«»\x{2000}-\x{203F}]]{%d,40})" % SHORTEST_TERM)))).alias("term"))
     odds = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (clean + 1))
     found = (uses.groupBy("term").agg(F.sum("label").alias("t"), F.count_if(F.col("label") == 0).alias("c"))
              .where("t >= 3").withColumn("odds", odds).where("odds > 2.5")
