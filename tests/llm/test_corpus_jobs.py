@@ -15,6 +15,7 @@ from tillstar.llm import (
     mixing,
     near_duplicates,
     quality_rules,
+    samples,
     sharding,
     surrogates,
     toxicity,
@@ -213,6 +214,17 @@ def test_apostrophes_are_no_quotation(toxicity_hits):
     assert [g[2] for g in toxicity_hits(quotes)] == [1] * 5
 
 
+def test_samples_hold_rare_groups(spark):
+    rows = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 30, "rare").otherwise("usual").alias("lang"),
+                                      F.when(F.col("id") < 30, "zwölf Boxkämpfer").otherwise("the quick fox").alias("text"))
+    model = language_id.fit_languages(rows, F.lit(True), bound=100)
+    assert model.languages == ("rare", "usual")
+    labels = rows.select("doc_id", (F.col("lang") == "rare").cast("int").alias("toxic"))
+    drawn = samples.labelled_texts(rows, labels, "toxic", F.lit(True), 100).groupBy("label").count().collect()
+    counts = {r.label: r["count"] for r in drawn}
+    assert counts[1] == 30 and counts[0] < 2_000
+
+
 def test_forward_backward_equals_all_paths():
     import itertools
     rng = np.random.default_rng(6)

@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from tillstar.llm.samples import by_hash
 from tillstar.llm.text_buffers import LETTERS, LOWER, Words, hashes, text_function, words
 
-#: The model is fitted on one passage from each of about so many documents at most.
+#: The model is fitted on one passage from each of about so many documents, drawn from all languages alike ...
 TRAINING_DOCUMENTS = 6_000
+#: ... but on so many of each language at least, if there are so many.
+LEAST_PER_LANGUAGE = 300
 PASSAGE_WORDS = 25
 PASSAGES_PER_TEXT = 4
 PASSES = 60
@@ -117,7 +119,7 @@ def fit_languages(docs: DataFrame, fold: Column, bound: int = TRAINING_DOCUMENTS
     known = docs.where(fold & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     parts = F.split(F.trim("text"), r"\s+")
     begin = F.pmod(F.xxhash64("doc_id"), F.greatest(F.lit(1), F.size("parts") - PASSAGE_WORDS + 1)).cast("int") + 1
-    sample = (by_hash(known, "doc_id", bound).withColumn("parts", parts)
+    sample = (by_hash(known, ["doc_id", "text"], bound, "lang", LEAST_PER_LANGUAGE).withColumn("parts", parts)
               .select("doc_id", "lang", F.array_join(F.slice("parts", begin, PASSAGE_WORDS), " ").alias("text"))
               .toPandas().sort_values(["doc_id", "text"]))
     languages = tuple(sorted(set(sample["lang"])))

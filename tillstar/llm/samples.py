@@ -7,26 +7,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Rows of each label that a sample holds at least, if there are so many.
+LEAST_PER_LABEL = 1_000
+_HASHES = 1 << 48
+
+
 def id_remainder(id_col: str, divisor: int) -> Column:
     """CRC-32 of the ID as text, modulo `divisor`; -1 for a null ID. Splits rows into stable folds."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % divisor, F.lit(-1)).cast("int")
 
 
-def by_hash(rows: DataFrame, id_col: str, bound: int) -> DataFrame:
-    """About `bound` rows at most, chosen by a hash of the ID, so that reruns agree."""
-    share = min(1.0, bound / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1_000_000)) < int(share * 1_000_000))
+def by_hash(rows: DataFrame, id_cols: list[str], bound: int, group: str, least: int) -> DataFrame:
+    """About `bound` rows, chosen by a hash of `id_cols`, so that reruns agree.
+
+    Groups too rare for that share give about `least` rows each all the same, or all they have.
+    """
+    sizes = {r[0]: r[1] for r in rows.groupBy(group).count().collect()}
+    share = bound / max(1, sum(sizes.values()))
+    rare = {value: least / size for value, size in sizes.items() if size * share < least}
+    limits = [F.lit(x) for value, part in rare.items() for x in (value, int(min(1.0, max(share, part)) * _HASHES))]
+    usual = F.lit(int(min(1.0, share) * _HASHES))
+    limit = F.coalesce(F.try_element_at(F.create_map(*limits), F.col(group)), usual) if rare else usual
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), *id_cols), F.lit(_HASHES)) < limit)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, fold: Column, bound: int) -> DataFrame:
     """`text` and `label` (0 or 1) of about `bound` labelled documents at most, within `fold`.
 
     A document with contradictory labels or without a text is left out. The
-    chosen IDs are broadcast: `bound` limits their number.
+    chosen IDs are broadcast: `bound` and the floor for rare labels limit their number.
     """
     known = (labels.where(fold & F.col(label).isin(0, 1)).groupBy("doc_id")
              .agg(F.min(label).alias("label"), F.max(label).alias("_most")).where("label = _most"))
-    chosen = by_hash(known, "doc_id", bound).select("doc_id", "label")
+    chosen = by_hash(known, ["doc_id"], bound, "label", LEAST_PER_LABEL).select("doc_id", "label")
     return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
 
 
