@@ -30,19 +30,11 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates.
-
-    Of rows that repeat a doc_id one stays, and of rows without a doc_id one for each text.
-    """
-    named = docs.where("doc_id is not null")
-    verdicts = stored(near_duplicates.near_duplicates(named), "verdicts")
-    dropped = stored(verdicts.where("not kept").select("doc_id").distinct(), "dropped")
-    repeated = stored(verdicts.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    staying = named.join(sent_if_small(dropped), "doc_id", "left_anti").select(*docs.columns)
-    once = staying.join(sent_if_small(repeated), "doc_id", "left_anti").select(*docs.columns)
-    again = staying.join(sent_if_small(repeated), "doc_id", "left_semi").select(*docs.columns)
-    unnamed = docs.where("doc_id is null")
-    return once.unionByName(again.dropDuplicates(["doc_id"])).unionByName(unnamed.dropDuplicates(["text"]))
+    """One row of each group of near duplicates, whatever its doc_id: IDs can be missing or repeat."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    verdicts = near_duplicates.near_duplicates(rows, id_col="_row")
+    dropped = stored(verdicts.where("not kept").select(F.col("doc_id").alias("_row")), "dropped")
+    return rows.join(sent_if_small(dropped), "_row", "left_anti").select(*docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -1,0 +1,16 @@
+"""Stages of the corpus pipeline on small tables made up for the tests."""
+
+import corpus_pipeline
+
+DOCS = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def _documents(spark, rows):
+    return spark.createDataFrame([(i, text, None, "s", len(text)) for i, text in rows], DOCS)
+
+
+def test_near_duplicates_go_by_row(spark):
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "abc")
+    rows = [(3, a), (7, a), (3, c), (1, c), (None, a + " end"), (None, b), (None, b + " end"), (5, b)]
+    got = [r.text for r in corpus_pipeline.drop_near_duplicates(spark, _documents(spark, rows), "").collect()]
+    assert sorted(text[0] for text in got) == ["a", "b", "c"]
