@@ -22,8 +22,13 @@ SHARDS = 40
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language that the model recognises; texts without letters go."""
+    """Documents in a language that the model recognises; texts without letters go.
+
+    If no document has a known language to learn from, all texts with letters stay.
+    """
     model = language_id.fit_languages(docs, id_remainder("doc_id", 5) != 0)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return (docs.withColumn("_l", language_id.language_of(F.col("text"), model))
             .where((F.col("_l.lang_pred") != language_id.UNDETERMINED) & (F.col("_l.score") >= CLEAR_LANGUAGE))
             .select(*docs.columns))
