@@ -104,9 +104,9 @@ _INITIAL = r"\p{Lu}\. ?"
 _BEFORE = rf"(?:{_INITIAL}|{_any_of(PARTICLES)} ){{0,4}}"
 _TITLE = rf"(?:{_any_of(TITLES)}\.?|M\.|г-н|г-жа)"
 #: Titles or a given name, and the run of capitalised words and initials behind them. A bound keeps the search shallow.
-_PERSON = (rf"(?<!\p{{L}})(?:(?:{_TITLE} ){{1,4}}|(?=\p{{Lu}}){_any_of(' '.join(GIVEN_NAMES.values()))}(?:-\p{{Lu}}\p{{L}}++)? )"
+_PERSON = (rf"(?=[\p{{Lu}}г])(?<!\p{{L}})(?:(?:{_TITLE} ){{1,4}}|{_any_of(' '.join(GIVEN_NAMES.values()))}(?:-\p{{Lu}}\p{{L}}++)? )"
            rf"{_BEFORE}{_WORD}(?: {_BEFORE}(?!{_any_of(FUNCTION_WORDS)}(?!\p{{L}})){_WORD}){{0,8}}")
-_BARE_NAME = rf"(?<!\p{{L}}){_WORD}"
+_BARE_NAME = rf"(?=\p{{Lu}})(?<!\p{{L}}){_WORD}"
 #: One alternative for each kind, the more specific first.
 PATTERN = "|".join((
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)++\p{L}{2,}+",
@@ -207,12 +207,12 @@ def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 def _given_names(key: str) -> Column:
     """A map from each given name or initial to another of its list, one to one, in an order that the key decides."""
-    pairs: list[Column] = []
+    pairs: list[str] = []
     initials = [" ".join(f"{c}." for c in letters) for letters in ("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ")]
     for names in (*GIVEN_NAMES.values(), *initials):
         order = sorted(set(names.split()), key=lambda n: hashlib.sha256(f"{key}|{n}".encode()).digest())
-        pairs += [F.lit(x) for pair in zip(order, order[1:] + order[:1], strict=True) for x in pair]
-    return F.create_map(*pairs)
+        pairs += [f"{a}:{b}" for a, b in zip(order, order[1:] + order[:1], strict=True)]
+    return F.str_to_map(F.lit(",".join(pairs)), F.lit(","), F.lit(":"))
 
 
 def _written(mention: Column, kind: Column, surrogate: Column) -> Column:
