@@ -33,6 +33,8 @@ PASSES = 60
 TABLE_BITS = 16
 #: Words in a block of the forward-backward pass; long texts are many blocks side by side.
 BLOCK = 32
+#: Text that a task labels at once; the pass needs some hundred times as much memory.
+CHUNK_BYTES = 1 << 18
 UNDETERMINED = "und"
 
 
@@ -47,10 +49,11 @@ class LanguageModel(NamedTuple):
 def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, list[np.ndarray], np.ndarray]:
     """The words, per byte its pair and triple features, and per word its lexicon feature."""
     found = words(data, offsets, LETTERS)
-    lower = np.where(LETTERS[data], LOWER[data], 0).astype(np.int64)
-    padded = np.concatenate([[0], lower, [0]])
+    padded = np.zeros(len(data) + 2, np.int32)
+    padded[1:-1] = np.where(LETTERS[data], LOWER[data], 0)
     pairs = padded[:-2] << 8 | padded[1:-1]
-    triples = ((pairs << 8 | padded[2:]) * 0x9E3779B1 >> 12 & (1 << TABLE_BITS) - 1) + (1 << TABLE_BITS)
+    triples = ((pairs << 8 | padded[2:]).astype(np.int64) * 0x9E3779B1 >> 12).astype(np.int32)
+    triples = (triples & (1 << TABLE_BITS) - 1) + (1 << TABLE_BITS)
     lexicon = (hashes(LOWER[data], found.start, found.end) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
     return found, [pairs, triples], lexicon + (2 << TABLE_BITS)
 
@@ -182,5 +185,5 @@ def language_of(text: Column, model: LanguageModel) -> Column:
                        F.lit(0).cast("long").alias("n_words"), nothing.alias("shares"))
     if not model.languages:
         return unknown
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), text_function(measure, schema)(text)) \
+    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), text_function(measure, schema, CHUNK_BYTES)(text)) \
         .otherwise(unknown)

@@ -44,9 +44,10 @@ BAND_REGISTERS = 4
 MANTISSA_BITS = 10
 #: Estimates have a standard error of 0.04 at a similarity of 0.75; six of them below it.
 CANDIDATE_SIMILARITY = 0.52
-#: Members of a group that one task compares; larger groups are dealt out in pairs of blocks.
+#: Members of a group, and shingles of their sets, that one block holds; larger groups are dealt out in pairs of blocks.
 SKETCH_BLOCK = 20_000
 SET_BLOCK = 2_000
+SHINGLE_BLOCK = 1_000_000
 
 _VALUE_BITS = 41  # a 48-bit hash without the 7 bits that choose the bucket
 _BORROW = np.argsort(np.random.default_rng(11).random((REGISTERS, REGISTERS)), axis=1)
@@ -172,13 +173,17 @@ def _link_by_sets(group: pa.Table) -> pa.Table:
         part = np.zeros((len(ids), min(width, int(shared.sum()) - base)), np.float32)
         part[row[at], column[at] - base] = 1
         common += part @ part.T
-    linked = 100 * common.astype(np.float64) >= SIMILARITY_PERCENT * (size[:, None] + size[None, :] - common)
-    return _link_table(ids, _spanning_links(len(ids), lambda i, rest: linked[i, rest]))
 
+    def linked(one: int, others: np.ndarray) -> np.ndarray:
+        both = common[one, others].astype(np.int64)
+        return 100 * both >= SIMILARITY_PERCENT * (size[one] + size[others] - both)
 
-def _in_blocks(members: DataFrame, group: str, size: Column, limit: int) -> DataFrame:
-    """Deal groups of more than `limit` members out so that each two meet in some (group, one, other)."""
-    n = F.ceil(size / limit).cast("int")
+    return _link_table(ids, _spanning_links(len(ids), linked))
+
+
+def _in_blocks(members: DataFrame, blocks: Column) -> DataFrame:
+    """Deal each group out over its number of blocks so that each two members meet in some (group, one, other)."""
+    n = F.ceil(blocks).cast("int")
     block = F.pmod(F.xxhash64("doc_id"), n).cast("int")
     return (members.withColumn("_block", block)
             .withColumn("_with", F.explode(F.sequence(F.lit(0), n - 1)))
@@ -210,15 +215,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .where("members > 1")
               .groupBy("members", "mark", "least").agg(F.min("band").alias("band")))  # equal groups once
     met = banded.join(groups.select("band", "members"), "band").join(classes.drop("set_key"), "doc_id")
-    likely = _in_blocks(met, "band", F.col("members"), SKETCH_BLOCK).groupBy("band", "_one", "_other") \
+    likely = _in_blocks(met, F.col("members") / SKETCH_BLOCK).groupBy("band", "_one", "_other") \
         .applyInArrow(_link_by_sketch, "a long, b long")
     families = smallest_reachable(likely, "a", "b")
 
-    sizes = families.groupBy("label").agg(F.count("*").alias("members"))
+    sizes = (families.join(classes.select(F.col("doc_id").alias("node"), "n_shingles"), "node").groupBy("label")
+             .agg(F.greatest(F.count("*") / SET_BLOCK, F.sum("n_shingles") / SHINGLE_BLOCK).alias("blocks")))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     members = stored(families.join(sizes, "label").withColumnRenamed("node", "doc_id"), "families")
     full = texts.join(sent_if_small(members), "doc_id")
-    links = _in_blocks(full, "label", F.col("members"), SET_BLOCK).groupBy("label", "_one", "_other") \
+    links = _in_blocks(full, F.col("blocks")).groupBy("label", "_one", "_other") \
         .applyInArrow(_link_by_sets, "a long, b long")
     reached = smallest_reachable(links, "a", "b").withColumnRenamed("node", "first")
 

@@ -136,14 +136,15 @@ def row_keys(row: np.ndarray, values: np.ndarray) -> np.ndarray:
     return row.astype(np.uint64) << np.uint64(48) | values >> np.uint64(16)
 
 
-def text_function(measure: Callable[[np.ndarray, np.ndarray], pa.StructArray], schema: str):
-    """A Spark function of a text column: `measure` gets bytes and offsets of some thousand texts at once.
+def text_function(measure: Callable[[np.ndarray, np.ndarray], pa.StructArray], schema: str,
+                  limit: int = CHUNK_BYTES):
+    """A Spark function of a text column: `measure` gets bytes and offsets of about `limit` bytes of texts at once.
 
     It is marked as non-deterministic only so that a filter on its result does
     not make Spark compute it twice.
     """
     def run(texts: pa.Array) -> pa.Array:
-        parts = [measure(chunk.data, chunk.offsets) for chunk in chunks(texts)]
+        parts = [measure(chunk.data, chunk.offsets) for chunk in chunks(texts, limit)]
         return pa.concat_arrays(parts or [measure(np.zeros(0, np.uint8), np.zeros(1, np.int64))])
 
     return F.arrow_udf(run, schema).asNondeterministic()
