@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillstar.llm import (
     decontamination,
     language_id,
+    line_dedup,
     mixing,
     near_duplicates,
     quality_classifier,
@@ -102,6 +103,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
 
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because later documents have them too, and a digest of what stays."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_shared_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with surrogates for personal data.
 
