@@ -34,6 +34,10 @@ CASES = {
     "retailer_dim_upsert": star_sql.RETAILER_DIM_UPSERT_SQL,
     "insert_missing_dates": star_sql.INSERT_MISSING_DATES_SQL,
     "warehouse_incremental_merge": star_sql.WAREHOUSE_INCREMENTAL_MERGE_SQL,
+    "warehouse_year_reload": star_sql.YEAR_RELOAD_SQL,
+    "warehouse_repair": star_sql.REPAIRED_FACTS_SQL,
+    "quarantine_replay": star_sql.QUARANTINE_REPLAY_SQL,
+    "report_totals_merge": star_sql.REPORT_TOTALS_SQL,
     "join_fact_product": reports_sql.JOIN_FACT_PRODUCT_SQL,
     "join_fact_date_retailer": reports_sql.JOIN_FACT_DATE_RETAILER_SQL,
     "join_fact_product_retailer": reports_sql.JOIN_FACT_PRODUCT_RETAILER_SQL,

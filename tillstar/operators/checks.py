@@ -107,3 +107,37 @@ def run_all_checks(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "foreign_keys": check_foreign_keys(tables),
         "lengths": check_lengths(tables),
     }
+
+
+def check_added_rows(existing: dict[str, DataFrame], added: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every check of rows that are to join existing tables, by name.
+
+    Only added rows are judged: their values, their keys against each other and
+    against existing keys, and their references against both old and new
+    dimension rows. Facts are numbered upwards, so existing facts are looked up
+    only if an added key isn't beyond the largest of them.
+    """
+    taken = []
+    for table, key in PRIMARY_KEYS.items():
+        rows = added[table]
+        if table == "sales_fact":
+            top = existing[table].agg(F.max(key)).first()[0]
+            rows = rows.where(F.col(key) <= F.lit(top))
+            if top is None or rows.isEmpty():
+                continue
+        taken.append(rows.join(existing[table].select(key), key, "left_semi").select(
+            F.lit(table).alias("table_name"), key_text(table).alias("key_value"), F.lit(2).cast("long").alias("occurrences")))
+    merged = {t: existing[t].unionByName(added[t]) for t in PRIMARY_KEYS if t != "sales_fact"}
+    return {
+        "not_null": check_not_null(added),
+        "primary_key": _union([check_primary_key(added), *taken]),
+        "foreign_keys": check_foreign_keys(merged | {"sales_fact": added["sales_fact"]}),
+        "lengths": check_lengths(added),
+    }
+
+
+def violation_counts(checks: dict[str, DataFrame]) -> dict[str, int]:
+    """How many violations each check found, counted in one job."""
+    found = _union([df.select(F.lit(name).alias("check")) for name, df in checks.items()])
+    counts = {r["check"]: r["n"] for r in found.groupBy("check").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: counts.get(name, 0) for name in checks}

@@ -60,7 +60,7 @@ def insert_missing_dates(date_dim: DataFrame, valid: DataFrame) -> DataFrame:
 
 def new_facts(valid: DataFrame, merged_products: DataFrame, merged_retailers: DataFrame,
               sales_fact: DataFrame) -> DataFrame:
-    """Fact rows for the valid rows, keyed after the existing facts."""
+    """Fact rows for the valid rows with their landing number, keyed after the existing facts."""
     pmap = key_map(merged_products, ["name", "brand", "category"], "product_key")
     rmap = key_map(merged_retailers, ["name", "channel", "location"], "retailer_key")
     facts = _next_keys(valid.select("row_seq", *[f for f, _ in PRODUCT_ATTRS + RETAILER_ATTRS],
@@ -68,7 +68,7 @@ def new_facts(valid: DataFrame, merged_products: DataFrame, merged_retailers: Da
                        "row_seq", "sale_key", sales_fact)
     facts = attach_key(facts, pmap, PRODUCT_ATTRS, "product_key")
     facts = attach_key(facts, rmap, RETAILER_ATTRS, "retailer_key")
-    return facts.select("sale_key", "product_key", "retailer_key", "sale_date", "quantity", "price")
+    return facts.select("sale_key", "product_key", "retailer_key", "sale_date", "quantity", "price", "row_seq")
 
 
 def incremental_merge(star: dict[str, DataFrame], valid: DataFrame) -> dict[str, DataFrame]:

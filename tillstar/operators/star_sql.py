@@ -76,11 +76,84 @@ RETAILER_DIM_UPSERT_SQL = feed_sql("SELECT * FROM mergedr", _UPSERT)
 INSERT_MISSING_DATES_SQL = feed_sql(
     f"SELECT d AS sale_date, {_CALENDAR} FROM (SELECT DISTINCT sale_date AS d FROM valid "
     "WHERE sale_date NOT IN (SELECT sale_date FROM date_dim WHERE sale_date IS NOT NULL))")
-WAREHOUSE_INCREMENTAL_MERGE_SQL = feed_sql("""
-SELECT (SELECT coalesce(max(sale_key), 0) FROM sales_fact) + row_number() OVER (ORDER BY v.row_seq) AS sale_key,
+_MERGED_FACTS = """SELECT (SELECT coalesce(max(sale_key), 0) FROM sales_fact) + row_number() OVER (ORDER BY v.row_seq) AS sale_key,
        (SELECT max(product_key) FROM mergedp p WHERE p.name IS NOT DISTINCT FROM v.product_name
           AND p.brand IS NOT DISTINCT FROM v.brand AND p.category IS NOT DISTINCT FROM v.category) AS product_key,
        (SELECT max(retailer_key) FROM mergedr r WHERE r.name IS NOT DISTINCT FROM v.retailer_name
           AND r.channel IS NOT DISTINCT FROM v.channel AND r.location IS NOT DISTINCT FROM v.location) AS retailer_key,
        v.sale_date, v.quantity, v.price
-FROM valid v""", _UPSERT)
+FROM valid v"""
+WAREHOUSE_INCREMENTAL_MERGE_SQL = feed_sql(_MERGED_FACTS, _UPSERT)
+
+# The merge of one year's valid rows only, beside the facts of other years.
+YEAR_RELOAD_SQL = feed_sql(
+    "SELECT * FROM sales_fact WHERE sale_date IS NULL OR year(sale_date) <> 2022 UNION ALL " + _MERGED_FACTS,
+    _UPSERT).replace("valid AS (SELECT * FROM judged WHERE reason IS NULL)",
+                     "valid AS (SELECT * FROM judged WHERE reason IS NULL AND year(sale_date) = 2022)")
+
+REPAIRED_FACTS_SQL = """
+WITH p AS (SELECT product_key FROM product_dim GROUP BY 1
+           HAVING count(*) = 1 AND bool_and(name IS NOT NULL AND length(rtrim(name, ' ')) <= 255
+             AND coalesce(length(rtrim(brand, ' ')), 0) <= 255 AND coalesce(length(rtrim(category, ' ')), 0) <= 255)),
+r AS (SELECT retailer_key FROM retailer_dim GROUP BY 1
+      HAVING count(*) = 1 AND bool_and(name IS NOT NULL AND length(rtrim(name, ' ')) <= 255
+        AND coalesce(length(rtrim(channel, ' ')), 0) <= 50 AND coalesce(length(rtrim(location, ' ')), 0) <= 255))
+SELECT sale_key, CASE WHEN product_key IN (SELECT product_key FROM p) THEN product_key END AS product_key,
+       CASE WHEN retailer_key IN (SELECT retailer_key FROM r) THEN retailer_key END AS retailer_key,
+       sale_date, quantity, price
+FROM sales_fact WHERE quantity IS NOT NULL AND price IS NOT NULL"""
+
+# The three reports over the merged tables.
+REPORT_TOTALS_SQL = feed_sql("""
+SELECT 'product' AS report, p.name AS product_name, NULL AS month, NULL AS channel, NULL AS retailer_name, NULL AS category,
+       sum(f.price * f.quantity) AS total_sales, sum(f.quantity) AS total_quantity
+FROM allf f JOIN mergedp p USING (product_key) GROUP BY p.name
+UNION ALL
+SELECT 'month_channel', NULL, month(f.sale_date), r.channel, NULL, NULL, sum(f.price * f.quantity), sum(f.quantity)
+FROM allf f JOIN alld d USING (sale_date) JOIN mergedr r USING (retailer_key) GROUP BY 3, 4
+UNION ALL
+SELECT 'retailer_product', p.name, NULL, NULL, r.name, p.category, sum(f.price * f.quantity), sum(f.quantity)
+FROM allf f JOIN mergedp p USING (product_key) JOIN mergedr r USING (retailer_key) GROUP BY 2, 5, 6""", f"""{_UPSERT},
+allf AS (SELECT * FROM sales_fact UNION ALL {_MERGED_FACTS}),
+alld AS (SELECT sale_date FROM date_dim UNION ALL
+         SELECT DISTINCT sale_date FROM valid WHERE sale_date NOT IN (SELECT sale_date FROM date_dim))""")
+
+# A sale number may be any text now; keys go on after those of the full load.
+QUARANTINE_REPLAY_SQL = feed_sql("""
+SELECT j.row_seq, j.old_reason, j.new_reason, n.sale_key, n.product_key, n.retailer_key
+FROM again j LEFT JOIN newf n USING (row_seq)""", _KEYED + """,
+again AS (
+  SELECT row_seq, 'malformed' AS old_reason, 'malformed' AS new_reason FROM cleaned WHERE malformed
+  UNION ALL
+  SELECT row_seq, reason, CASE
+    WHEN reason <> 'invalid_id' OR NOT (coalesce(regexp_full_match(product_id, '[0-9]+'), false)
+                                        AND coalesce(regexp_full_match(retailer_id, '[0-9]+'), false)) THEN reason
+    WHEN quantity IS NULL OR quantity <= 0 THEN 'invalid_quantity' WHEN price IS NULL OR price <= 0 THEN 'invalid_price'
+    WHEN sale_date IS NULL THEN 'invalid_date'
+    WHEN greatest(length(rtrim(product_name, ' ')), length(rtrim(brand, ' ')), length(rtrim(category, ' ')),
+                  length(rtrim(retailer_name, ' ')), length(rtrim(location, ' ')), length(rtrim(channel, ' ')) + 205) > 255
+    THEN 'too_long' END
+  FROM judged WHERE reason IS NOT NULL),
+passed AS (SELECT f.* FROM firsts f JOIN again a USING (row_seq) WHERE a.new_reason IS NULL),
+extra AS (
+  SELECT 'product' AS dimension, name, attr_1, attr_2, row_number() OVER (ORDER BY first_seq)
+         + (SELECT coalesce(max(surrogate_key), 0) FROM keyed WHERE dimension = 'product') AS surrogate_key
+  FROM (SELECT product_name AS name, brand AS attr_1, category AS attr_2, min(row_seq) AS first_seq FROM passed GROUP BY ALL) x
+  WHERE NOT EXISTS (SELECT 1 FROM kmap k WHERE k.dimension = 'product' AND k.name IS NOT DISTINCT FROM x.name
+                    AND k.attr_1 IS NOT DISTINCT FROM x.attr_1 AND k.attr_2 IS NOT DISTINCT FROM x.attr_2)
+  UNION ALL
+  SELECT 'retailer', name, attr_1, attr_2, row_number() OVER (ORDER BY first_seq)
+         + (SELECT coalesce(max(surrogate_key), 0) FROM keyed WHERE dimension = 'retailer')
+  FROM (SELECT retailer_name AS name, channel AS attr_1, location AS attr_2, min(row_seq) AS first_seq FROM passed GROUP BY ALL) x
+  WHERE NOT EXISTS (SELECT 1 FROM kmap k WHERE k.dimension = 'retailer' AND k.name IS NOT DISTINCT FROM x.name
+                    AND k.attr_1 IS NOT DISTINCT FROM x.attr_1 AND k.attr_2 IS NOT DISTINCT FROM x.attr_2)),
+allk AS (SELECT dimension, name, attr_1, attr_2, surrogate_key FROM kmap UNION ALL
+         SELECT dimension, name, attr_1, attr_2, surrogate_key FROM extra),
+newf AS (
+  SELECT v.row_seq, (SELECT count(*) FROM valid) + row_number() OVER (ORDER BY v.row_seq) AS sale_key,
+         p.surrogate_key AS product_key, r.surrogate_key AS retailer_key
+  FROM passed v
+  LEFT JOIN allk p ON p.dimension = 'product' AND p.name IS NOT DISTINCT FROM v.product_name
+       AND p.attr_1 IS NOT DISTINCT FROM v.brand AND p.attr_2 IS NOT DISTINCT FROM v.category
+  LEFT JOIN allk r ON r.dimension = 'retailer' AND r.name IS NOT DISTINCT FROM v.retailer_name
+       AND r.attr_1 IS NOT DISTINCT FROM v.channel AND r.attr_2 IS NOT DISTINCT FROM v.location)""")

@@ -8,18 +8,24 @@ shared checkpoint folder and return what they published, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from zlib import crc32
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators import checks, cleaning, merge, star
+from tillstar.operators import checks, cleaning, merge, star, totals
 from tillstar.operators.components import identity_clusters
-from tillstar.plans import estimates, feed_reports, load, reports
+from tillstar.plans import estimates, feed_reports, load, repair, reports
 from tillstar.schemas import STAR_TABLES
 from tillstar.session import fresh_subdir, materialize
 from tillstar.sources import csv_lines
 from tillstar.sources.tables import read_feed, read_star, read_table, table_path
 from tillstar.sources.warehouse import Warehouse, create_star_tables, new_batch_id
 
+#: Merges into which the feed's landing files are dealt.
+MERGE_BATCHES = 3
+
 
 def _valid(spark: SparkSession, data_dir: str, carry=()) -> DataFrame:
     return cleaning.valid_rows(read_feed(spark, data_dir), carry)
@@ -388,11 +394,11 @@ def retailer_dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date rows the published calendar lacks, appended to it in a warehouse of their own."""
-    wh = _published(spark, data_dir)
-    added = merge.insert_missing_dates(wh.read("date_dim"), _valid(spark, data_dir))
-    batch = new_batch_id()
+    wh, batch = _published(spark, data_dir), new_batch_id()
+    base = wh.latest()
+    added = merge.insert_missing_dates(wh.read("date_dim", base), _valid(spark, data_dir))
     wh.write_batch({"date_dim": added}, batch)
-    wh.commit(batch, "merge", "missing dates")
+    wh.publish(base.adding(batch, ["date_dim"]), "missing dates")
     return wh.read_batch("date_dim", batch)
 
 
@@ -410,6 +416,40 @@ def warehouse_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
     return added["sales_fact"]
 
 
+def warehouse_year_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the published facts of 2022 by the feed's sales of that year; all facts afterwards."""
+    wh = _published(spark, data_dir)
+    load.reload_period(spark, wh, read_feed(spark, data_dir), dt.date(2022, 1, 1), dt.date(2023, 1, 1))
+    return wh.read("sales_fact")
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a warehouse over the published tables; its facts afterwards."""
+    wh = _published(spark, data_dir)
+    repair.repair(wh)
+    return wh.read("sales_fact")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, then judge its refused rows again without the rule that sale numbers are digits."""
+    feed = read_feed(spark, data_dir)
+    wh = load.full_refresh(spark, feed, fresh_subdir(spark, "warehouse"))
+    return repair.replay_quarantine(wh, feed, ["product_id", "retailer_id"])
+
+
+def report_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store report totals for the published tables, merge the feed file by file group, and read the totals."""
+    wh, feed = _published(spark, data_dir), read_feed(spark, data_dir)
+    load.store_report_totals(wh)
+    # One row per landing file: a window over the file list is small.
+    files = feed.groupBy("src_file").agg(F.min("row_seq").alias("first")).select(
+        "src_file", F.ntile(MERGE_BATCHES).over(Window.orderBy("first")).alias("batch"))
+    files = materialize(files)
+    for batch in range(1, MERGE_BATCHES + 1):
+        load.merge_feed(spark, wh, feed.join(files.where(F.col("batch") == batch).select("src_file"), "src_file"))
+    return totals.read_totals(wh.read("report_totals"))
+
+
 # ---- full loads and the warehouse -------------------------------------------------------
 
 def sales_load_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,7 +473,7 @@ def star_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_tables_create(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the namespace and the four tables over the data folder's tables."""
     return create_star_tables(
-        spark, "retail_star",
+        spark, f"retail_star_{crc32(data_dir.rstrip('/').encode()):08x}",  # one namespace per data folder
         {t: table_path(data_dir, t) for t in STAR_TABLES})
 
 

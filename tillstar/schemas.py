@@ -69,6 +69,31 @@ STAR_SCHEMAS = {
     "sales_fact": SALES_FACT,
 }
 
+_TEXT, _INT, _LONG = T.StringType(), T.IntegerType(), T.LongType()
+
+
+def _table(**columns: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
+# What the warehouse keeps beside the star tables.
+WAREHOUSE_SCHEMAS = STAR_SCHEMAS | {
+    # Refused feed records, each with the first reason that applies.
+    "rejected_rows": _table(row_seq=_LONG, src_file=_TEXT, src_line=_INT, reason=_TEXT),
+    # Landing files that loads have read.
+    "merged_files": _table(src_file=_TEXT),
+    # A hash of each record that loads have read, by month of sale ("" without a date).
+    "records": _table(record=_TEXT, sale_date=T.DateType(), sale_month=_TEXT),
+    # Rows that a repair or an import took out or refused, and references that it emptied.
+    "set_aside": _table(table_name=_TEXT, key_value=_TEXT, reason=_TEXT, row_json=_TEXT),
+    "lost_references": _table(sale_key=_LONG, column_name=_TEXT, value=_TEXT),
+    # Parts of the report totals, and facts that lack a dimension row so far.
+    "report_totals": _table(report=_TEXT, product_name=_TEXT, month=_INT, channel=_TEXT, retailer_name=_TEXT,
+                            category=_TEXT, facts=_LONG, sales=REVENUE_TYPE, sales_terms=_LONG,
+                            quantity=_LONG, quantity_terms=_LONG),
+    "waiting_facts": SALES_FACT,
+}
+
 # Dimensions first: facts refer to them.
 STAR_TABLES = ["product_dim", "retailer_dim", "date_dim", "sales_fact"]
 
