@@ -75,6 +75,7 @@ CASES = {
     "duplicate_sale_ids": feed_reports_sql.DUPLICATE_SALE_IDS_SQL,
     "product_spelling_variants": feed_reports_sql.PRODUCT_SPELLING_VARIANTS_SQL,
     "retailer_attribute_variants": feed_reports_sql.RETAILER_ATTRIBUTE_VARIANTS_SQL,
+    "retailer_dim_history": feed_reports_sql.RETAILER_DIM_HISTORY_SQL,
     "price_outliers": feed_reports_sql.PRICE_OUTLIERS_SQL,
     "load_reconciliation": feed_reports_sql.LOAD_RECONCILIATION_SQL,
     "retailer_channel_mix": reports_sql.RETAILER_CHANNEL_MIX_SQL,

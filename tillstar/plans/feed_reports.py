@@ -204,3 +204,23 @@ def load_reconciliation(valid: DataFrame, fact: DataFrame) -> DataFrame:
     return joined.select("year", "month", feed_sales.alias("feed_sales"),
                          wh_sales.alias("warehouse_sales"),
                          (feed_sales - wh_sales).cast(REVENUE_TYPE).alias("difference"))
+
+
+def retailer_dim_history(valid: DataFrame) -> DataFrame:
+    """Retailers with periods of validity: what each was called, and where it sold, on any day.
+
+    On a day with several sales the one that landed last counts. A version ends
+    where the next sale day has other attributes, not on days without sales.
+    """
+    names = ["name", "channel", "location"]
+    last = F.max(F.struct("row_seq", F.col("retailer_name").alias("name"), "channel", "location"))
+    days = valid.groupBy("retailer_id", "sale_date").agg(last.alias("_last"), F.count("*").alias("sales"))
+    order = Window.partitionBy("retailer_id").orderBy("sale_date")  # one row per sale day
+    attributes = F.struct(*[F.col(f"_last.{c}") for c in names])
+    begins = ~F.lag(attributes).over(order).eqNullSafe(attributes)
+    versions = (days.select("retailer_id", "sale_date", "sales", attributes.alias("_now"), begins.alias("_begins"))
+                .withColumn("_version", F.sum(F.col("_begins").cast("int")).over(order))
+                .groupBy("retailer_id", "_version").agg(F.min("sale_date").alias("valid_from"),
+                                                        F.first("_now").alias("_now"), F.sum("sales").alias("sales")))
+    following = F.lead("valid_from").over(Window.partitionBy("retailer_id").orderBy("valid_from"))
+    return versions.select("retailer_id", "valid_from", F.date_sub(following, 1).alias("valid_to"), "_now.*", "sales")

@@ -96,3 +96,16 @@ FROM (WITH yearly AS (
       SELECT a.*, b.p AS p0, b.q AS q0 FROM yearly a JOIN yearly b
         ON a.category = b.category AND a.product_id = b.product_id AND b.year = a.year - 1)
 GROUP BY 1, 2""")
+
+RETAILER_DIM_HISTORY_SQL = feed_sql("""
+SELECT retailer_id, min(sale_date) AS valid_from,
+       lead(min(sale_date)) OVER (PARTITION BY retailer_id ORDER BY min(sale_date)) - 1 AS valid_to,
+       any_value(name) AS name, any_value(channel) AS channel, any_value(location) AS location,
+       CAST(sum(sales) AS BIGINT) AS sales
+FROM (SELECT *, sum(CASE WHEN row(name, channel, location) IS DISTINCT FROM before THEN 1 ELSE 0 END)
+        OVER (PARTITION BY retailer_id ORDER BY sale_date) AS version
+      FROM (SELECT *, lag(row(name, channel, location)) OVER (PARTITION BY retailer_id ORDER BY sale_date) AS before
+            FROM (SELECT retailer_id, sale_date, retailer_name AS name, channel, location,
+                         count(*) OVER d AS sales, row_number() OVER (d ORDER BY row_seq DESC) AS i
+                  FROM valid WINDOW d AS (PARTITION BY retailer_id, sale_date)) WHERE i = 1))
+GROUP BY retailer_id, version""")

@@ -58,7 +58,11 @@ def predict_categories(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def impute_categories(rows: DataFrame) -> DataFrame:
     """Rows with blank categories filled: row_seq, product_id, product_name,
-    brand, category (filled) and imputed (true where it was predicted)."""
+    brand, category (filled) and imputed (true where it was predicted).
+
+    If no row has a category there is nothing to learn from: blanks stay."""
+    if rows.where(~is_blank(F.col("category"))).isEmpty():
+        return rows.select("row_seq", "product_id", "product_name", "brand", "category", F.lit(False).alias("imputed"))
     model = train_category_model(rows)
     scored = predict_categories(model, rows)
     blank = is_blank(F.col("category"))

@@ -346,6 +346,10 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.join(typed, "row_seq").select("row_seq", "product_id", "price", "price_raw", "median_price")
 
 
+def retailer_dim_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed_reports.retailer_dim_history(_valid(spark, data_dir))
+
+
 def late_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_reports.late_sales_restatement(_valid(spark, data_dir, ["loaded_at"]))
 
@@ -512,6 +516,12 @@ def category_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute_categories(materialize(cleaning.first_copies(read_feed(spark, data_dir))))
 
 
+def retailer_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated revenue of the months that retailers failed to report."""
+    from tillstar.plans import month_gaps
+    return month_gaps.retailer_month_gaps(read_table(spark, data_dir, "retailer_months"))
+
+
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve months of revenue per channel after the warehouse's last month."""
     from tillstar.plans.forecast import forecast_monthly_revenue

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from tillstar.operators.cleaning import clean_columns, is_malformed, reason_of, reject_code, reject_reason
 from tillstar.plans.reports import revenue
 from tillstar.schemas import CLEAN_COLUMNS, FEED_DATA_COLUMNS, REVENUE_TYPE
+from tillstar.session import path_exists
 
 FEED_SCHEMA = T.StructType([
     T.StructField("row_seq", T.LongType()),
@@ -136,10 +137,9 @@ def run_feed_stream(spark: SparkSession, landing_dir: str, out_dir: str,
 
 
 def _read_output(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{out_dir}/{name}").drop("batch_id")
-    except Exception:  # nothing written yet
+    if not path_exists(spark, f"{out_dir}/{name}"):  # nothing written yet
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{out_dir}/{name}").drop("batch_id")
 
 
 def streamed_valid_rows(spark: SparkSession, out_dir: str) -> DataFrame:
