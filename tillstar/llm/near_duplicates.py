@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.llm.storage import sent_if_small, stored
-from tillstar.llm.text_buffers import LOWER, NOT_SPACE, chunks, gram_hashes, hashes, row_keys, words
+from tillstar.llm.text_buffers import LOWER, NOT_SPACE, chunks, gram_hashes, hand_back_memory, hashes, row_keys, words
 from tillstar.operators.components import smallest_reachable
 
 SHINGLE_WORDS = 5
@@ -46,7 +46,7 @@ MANTISSA_BITS = 10
 CANDIDATE_SIMILARITY = 0.52
 #: Members of a group, and shingles of their sets, that one block holds; larger groups are dealt out in pairs of blocks.
 SKETCH_BLOCK = 20_000
-SET_BLOCK = 2_000
+SET_BLOCK = 1_000
 SHINGLE_BLOCK = 1_000_000
 
 _VALUE_BITS = 41  # a 48-bit hash without the 7 bits that choose the bucket
@@ -112,6 +112,7 @@ def sketch_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     pa.array([m.tobytes() if n else None for m, n in zip(marks, count, strict=True)], pa.binary()),
                     pa.array([r.tobytes() for r in registers], pa.binary()),
                 ], names=["doc_id", "n_shingles", "set_key", "sketch"])
+            hand_back_memory()
 
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(run, schema)
 
@@ -140,6 +141,7 @@ def _spanning_links(count: int, linked: Callable[[int, np.ndarray], np.ndarray])
 
 
 def _link_table(ids: np.ndarray, links: tuple[list[int], list[int]]) -> pa.Table:
+    hand_back_memory()
     left, right = (np.asarray(x, np.int64) for x in links)
     return pa.table({"a": pa.array(ids[left]), "b": pa.array(ids[right])})
 
@@ -167,7 +169,7 @@ def _link_by_sets(group: pa.Table) -> pa.Table:
     order = np.argsort(column, kind="stable")
     column, row = column[order], row[order]
     common = np.zeros((len(ids), len(ids)), np.float32)
-    width = max(1, (8 << 20) // len(ids))
+    width = max(1, (2 << 20) // len(ids))
     for base in range(0, int(shared.sum()), width):
         at = slice(*np.searchsorted(column, [base, base + width]))
         part = np.zeros((len(ids), min(width, int(shared.sum()) - base)), np.float32)

@@ -8,6 +8,7 @@ Every byte of 0x80 and above belongs to one class, so characters stay whole.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -136,6 +137,14 @@ def row_keys(row: np.ndarray, values: np.ndarray) -> np.ndarray:
     return row.astype(np.uint64) << np.uint64(48) | values >> np.uint64(16)
 
 
+def hand_back_memory() -> None:
+    """Return freed memory to the system: Python workers live on between tasks, beside the executor's heap."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only; other allocators do it by themselves
+    if trim:
+        trim(0)
+
+
 def text_function(measure: Callable[[np.ndarray, np.ndarray], pa.StructArray], schema: str,
                   limit: int = CHUNK_BYTES):
     """A Spark function of a text column: `measure` gets bytes and offsets of about `limit` bytes of texts at once.
@@ -145,6 +154,7 @@ def text_function(measure: Callable[[np.ndarray, np.ndarray], pa.StructArray], s
     """
     def run(texts: pa.Array) -> pa.Array:
         parts = [measure(chunk.data, chunk.offsets) for chunk in chunks(texts, limit)]
+        hand_back_memory()
         return pa.concat_arrays(parts or [measure(np.zeros(0, np.uint8), np.zeros(1, np.int64))])
 
     return F.arrow_udf(run, schema).asNondeterministic()
