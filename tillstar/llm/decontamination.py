@@ -52,6 +52,7 @@ def benchmark_phrases(benchmark: DataFrame, id_col: str = "item_id", text_col: s
         raise ValueError(f"the benchmark has {size} bytes of text; split it into parts of {MOST_BENCHMARK_BYTES}")
     texts = sorted({(str(r[0]), r[1]) for r in rows.collect()})
     items = tuple(sorted({i for i, _ in texts}))
+    place = {item: i for i, item in enumerate(items)}
     encoded = [t.encode() for _, t in texts]
     data = LOWER[np.frombuffer(b"".join(encoded), np.uint8)]
     found = words(data, np.concatenate([[0], np.cumsum([len(e) for e in encoded])]).astype(np.int64), ALPHANUMERIC)
@@ -60,7 +61,7 @@ def benchmark_phrases(benchmark: DataFrame, id_col: str = "item_id", text_col: s
     for (item, _), first, last in zip(texts, found.bounds[:-1], found.bounds[1:], strict=True):
         line = (number[first:last] + 2).tolist()
         for at in range(max(1, len(line) - WINDOW_WORDS + 1) if line else 0):
-            windows.setdefault(tuple(line[at:at + WINDOW_WORDS]), set()).add(items.index(item))
+            windows.setdefault(tuple(line[at:at + WINDOW_WORDS]), set()).add(place[item])
     common = np.zeros(1 << 16, bool)
     common[(vocabulary >> np.uint64(48)).astype(np.int64)] = True
     padded = np.array([(0,) * (WINDOW_WORDS - len(w)) + w for w in windows], np.int64).reshape(-1, WINDOW_WORDS)

@@ -67,11 +67,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
                     ranges.groupBy("source").agg(F.sum("words").alias("words")).collect()),
                    key=lambda r: (r[0], r[1].encode()))
     targets = source_targets([n for *_, n in sizes], weights, share, most)
-    plan = docs.sparkSession.createDataFrame(
-        [(None if missing else name, n, t, math.floor(t / n + 1e-9) if n else 0)
-         for (missing, name, n), t in zip(sizes, targets, strict=True)],
-        "_source string, source_size long, target double, epochs int") \
-        .withColumn("_rest", F.col("target") - F.col("epochs") * F.col("source_size"))
+    plan = docs.sparkSession.createDataFrame(pa.table({
+        "_source": pa.array([None if missing else name for missing, name, _ in sizes], pa.string()),
+        "source_size": pa.array([n for *_, n in sizes], pa.int64()), "target": pa.array(targets, pa.float64()),
+        "_epochs": pa.array([math.floor(t / n + 1e-9) if n else 0 for (*_, n), t in zip(sizes, targets, strict=True)],
+                            pa.int32())})) \
+        .withColumn("_rest", F.col("target") - F.col("_epochs") * F.col("source_size"))
 
     # A plan has one row per source, so it fits in every task.
     of_source = F.col("source").eqNullSafe(F.col("_source"))
@@ -89,8 +90,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
                  F.min("_r").alias("_r"))
              .select(F.col("source").alias("_s"), F.coalesce("_last", -F.log(1 - F.col("_r") / KEY_RANGES)).alias("_last")))
     plan = stored(plan.join(limit, F.col("_source").eqNullSafe(F.col("_s")), "left")
-                  .select("_source", "source_size", "target", "epochs", F.coalesce("_last", F.lit(-1.0)).alias("_last")),
+                  .select("_source", "source_size", "target", "_epochs", F.coalesce("_last", F.lit(-1.0)).alias("_last")),
                   "mix-plan")
     return (keyed.join(F.broadcast(plan), of_source)
-            .withColumn("copies", F.col("epochs") + (F.col("_key") <= F.col("_last")).cast("int"))
+            .withColumn("copies", F.col("_epochs") + (F.col("_key") <= F.col("_last")).cast("int"))
             .select(*[c for c in docs.columns if c not in results], *results))

@@ -65,8 +65,9 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     total = sum(n for _, n in sizes)
     matrix = communication_matrix([n for _, n in sizes],
                                   [total // shards + (s < total % shards) for s in range(shards)], seed)
-    lines = spark.createDataFrame([(p, m.tolist()) for (p, _), m in zip(sizes, matrix, strict=True)],
-                                  "_part long, _line array<long>")
+    lines = spark.createDataFrame(pa.table({
+        "_part": pa.array([p for p, _ in sizes], pa.int64()),
+        "_line": pa.array([list(map(int, m)) for m in matrix], pa.list_(pa.int64()))}))
 
     def deal(at: pa.Array, line: pa.Array) -> pa.Array:
         at = at.to_numpy()
@@ -81,7 +82,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
 
     # A line for each partition: their number is bounded by the tasks of one stage.
     dealt = (placed.join(F.broadcast(lines), part == F.col("_part"))
-             .withColumn("shard", F.arrow_udf(deal, "int")("_at", "_line")).drop("_part", "_line"))
+             # Marked as non-deterministic so that the join below doesn't make Spark deal twice.
+             .withColumn("shard", F.arrow_udf(deal, "int").asNondeterministic()("_at", "_line")).drop("_part", "_line"))
     blocks = max(1, round(total / shards / BLOCK_ROWS))
     key = F.xxhash64(F.lit(seed), "_at")
     dealt = dealt.withColumn("_key", key).withColumn("_block", F.pmod(F.shiftright("_key", 20), F.lit(blocks)))
@@ -89,7 +91,6 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     offsets = dealt.groupBy("shard", "_block").count().select(
         "shard", "_block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("shard", "_block").orderBy("_key", "_at")
-    # A row for each block of 20,000 rows.
-    return (dealt.withColumn("_rank", F.row_number().over(within)).join(F.broadcast(offsets), ["shard", "_block"])
+    return (dealt.withColumn("_rank", F.row_number().over(within)).join(offsets, ["shard", "_block"])
             .withColumn("slot", F.col("_offset") + F.col("_rank") - 1)
             .select(*[c for c in placed.columns if c != "_at"], "shard", "slot"))
