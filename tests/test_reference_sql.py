@@ -37,6 +37,8 @@ CASES = {
     "warehouse_year_reload": star_sql.YEAR_RELOAD_SQL,
     "warehouse_repair": star_sql.REPAIRED_FACTS_SQL,
     "quarantine_replay": star_sql.QUARANTINE_REPLAY_SQL,
+    "landing_file_withdrawal": star_sql.FILE_WITHDRAWAL_SQL,
+    "warehouse_history_import": star_sql.HISTORY_IMPORT_SQL,
     "report_totals_merge": star_sql.REPORT_TOTALS_SQL,
     "join_fact_product": reports_sql.JOIN_FACT_PRODUCT_SQL,
     "join_fact_date_retailer": reports_sql.JOIN_FACT_DATE_RETAILER_SQL,

@@ -18,7 +18,7 @@ PRODUCT_ATTRS = [("product_name", "name"), ("brand", "brand"), ("category", "cat
 RETAILER_ATTRS = [("retailer_name", "name"), ("channel", "channel"), ("location", "location")]
 
 
-def _next_keys(df: DataFrame, order_col: str, key_col: str, existing_keys: DataFrame) -> DataFrame:
+def next_keys(df: DataFrame, order_col: str, key_col: str, existing_keys: DataFrame) -> DataFrame:
     """Number rows after the largest existing key (a scalar subquery, no collect)."""
     numbered = number_rows(df, [order_col], "_rank")
     top = existing_keys.select(F.coalesce(F.max(key_col), F.lit(0)).cast("bigint")).scalar()
@@ -35,7 +35,7 @@ def new_dimension_rows(existing: DataFrame, valid: DataFrame, key_col: str,
     present = existing.select(*[F.col(d).alias(f"_e_{d}") for d in dim_cols])
     new = combos.join(present, null_safe_match(combos, present,
                                                [(d, f"_e_{d}") for d in dim_cols]), "left_anti")
-    return _next_keys(new, "first_seq", key_col, existing).select(key_col, *dim_cols)
+    return next_keys(new, "first_seq", key_col, existing).select(key_col, *dim_cols)
 
 
 def upsert_dimension(existing: DataFrame, valid: DataFrame, key_col: str,
@@ -63,7 +63,7 @@ def new_facts(valid: DataFrame, merged_products: DataFrame, merged_retailers: Da
     """Fact rows for the valid rows with their landing number, keyed after the existing facts."""
     pmap = key_map(merged_products, ["name", "brand", "category"], "product_key")
     rmap = key_map(merged_retailers, ["name", "channel", "location"], "retailer_key")
-    facts = _next_keys(valid.select("row_seq", *[f for f, _ in PRODUCT_ATTRS + RETAILER_ATTRS],
+    facts = next_keys(valid.select("row_seq", *[f for f, _ in PRODUCT_ATTRS + RETAILER_ATTRS],
                                     "sale_date", "quantity", "price"),
                        "row_seq", "sale_key", sales_fact)
     facts = attach_key(facts, pmap, PRODUCT_ATTRS, "product_key")

@@ -121,7 +121,7 @@ def fact_surrogate_keys(valid: DataFrame, order_col: str = "row_seq",
 
 
 def build_star(valid: DataFrame, stored: bool = True) -> dict[str, DataFrame]:
-    """The four published tables with surrogate keys, from the valid rows.
+    """The four published tables with surrogate keys, from the valid rows; facts keep their row_seq.
 
     `valid` should be stored (written or checkpointed) by the caller, as all
     four outputs read it; `stored=False` checkpoints it here.
@@ -148,5 +148,5 @@ def build_star(valid: DataFrame, stored: bool = True) -> dict[str, DataFrame]:
         "retailer_dim": retailers.select("retailer_key", "name", "channel", "location"),
         "date_dim": build_date_dim(valid),
         "sales_fact": facts.select("sale_key", "product_key", "retailer_key",
-                                   "sale_date", "quantity", "price"),
+                                   "sale_date", "quantity", "price", "row_seq"),
     }

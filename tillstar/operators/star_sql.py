@@ -1,6 +1,6 @@
 """The star modelling and merges stated in plain SQL (DuckDB), for tests."""
 
-from tillstar.operators.cleaning_sql import feed_sql
+from tillstar.operators.cleaning_sql import CLEAN_COLS, feed_sql
 
 _CALENDAR = """day(d) AS day, month(d) AS month, year(d) AS year, quarter(d) AS quarter,
        dayname(d) AS day_of_week, weekofyear(d) AS week_of_year"""
@@ -157,3 +157,53 @@ newf AS (
        AND p.attr_1 IS NOT DISTINCT FROM v.brand AND p.attr_2 IS NOT DISTINCT FROM v.category
   LEFT JOIN allk r ON r.dimension = 'retailer' AND r.name IS NOT DISTINCT FROM v.retailer_name
        AND r.attr_1 IS NOT DISTINCT FROM v.channel AND r.attr_2 IS NOT DISTINCT FROM v.location)""")
+
+# Files with rows that landed on the first day of a month are withdrawn.
+FILE_WITHDRAWAL_SQL = feed_sql("""
+SELECT f.sale_key, f.product_key, f.retailer_key, f.sale_date, f.quantity, f.price
+FROM facts f JOIN copies c USING (row_seq) WHERE c.delivered""", _KEYED + f""",
+gone AS (SELECT DISTINCT src_file AS gone_file FROM sales_feed WHERE day(loaded_at) = 1),
+copies AS (SELECT min(row_seq) AS row_seq, bool_or(gone_file IS NULL) AS delivered
+           FROM cleaned LEFT JOIN gone ON src_file = gone_file WHERE NOT malformed
+           GROUP BY {CLEAN_COLS.removeprefix("row_seq, ")})""")
+
+# Facts before 2023 of the given tables join a warehouse of the feed's later sales.
+HISTORY_IMPORT_SQL = feed_sql("""
+SELECT t.sale_key AS old_sale_key,
+       (SELECT count(*) FROM facts) + row_number() OVER (ORDER BY t.sale_key) AS sale_key,
+       p.new_key AS product_key, r.new_key AS retailer_key, t.sale_date, t.quantity, t.price
+FROM taken t LEFT JOIN moved p ON p.dimension = 'product' AND p.old_key = t.product_key
+LEFT JOIN moved r ON r.dimension = 'retailer' AND r.old_key = t.retailer_key""", _KEYED + """,
+sound AS (
+  SELECT 'product' AS dimension, product_key AS old_key, min(name) AS name, min(brand) AS attr_1, min(category) AS attr_2
+  FROM product_dim WHERE product_key IS NOT NULL GROUP BY product_key
+  HAVING count(*) = 1 AND bool_and(name IS NOT NULL AND length(rtrim(name, ' ')) <= 255
+    AND coalesce(length(rtrim(brand, ' ')), 0) <= 255 AND coalesce(length(rtrim(category, ' ')), 0) <= 255)
+  UNION ALL
+  SELECT 'retailer', retailer_key, min(name), min(channel), min(location)
+  FROM retailer_dim WHERE retailer_key IS NOT NULL GROUP BY retailer_key
+  HAVING count(*) = 1 AND bool_and(name IS NOT NULL AND length(rtrim(name, ' ')) <= 255
+    AND coalesce(length(rtrim(channel, ' ')), 0) <= 50 AND coalesce(length(rtrim(location, ' ')), 0) <= 255)),
+taken AS (
+  SELECT * FROM sales_fact WHERE sale_date < DATE '2023-01-01' AND quantity IS NOT NULL
+    AND (product_key IS NULL OR product_key IN (SELECT old_key FROM sound WHERE dimension = 'product'))
+    AND (retailer_key IS NULL OR retailer_key IN (SELECT old_key FROM sound WHERE dimension = 'retailer'))),
+used AS (
+  SELECT * FROM sound WHERE dimension = 'product' AND old_key IN (SELECT product_key FROM taken)
+  UNION ALL SELECT * FROM sound WHERE dimension = 'retailer' AND old_key IN (SELECT retailer_key FROM taken)),
+lacking AS (
+  SELECT dimension, name, attr_1, attr_2, min(old_key) AS first_key FROM used u
+  WHERE NOT EXISTS (SELECT 1 FROM kmap k WHERE k.dimension = u.dimension AND k.name IS NOT DISTINCT FROM u.name
+                    AND k.attr_1 IS NOT DISTINCT FROM u.attr_1 AND k.attr_2 IS NOT DISTINCT FROM u.attr_2)
+  GROUP BY ALL),
+allk AS (
+  SELECT dimension, name, attr_1, attr_2, surrogate_key FROM kmap
+  UNION ALL
+  SELECT l.dimension, name, attr_1, attr_2, coalesce(top, 0) + row_number() OVER (PARTITION BY l.dimension ORDER BY first_key)
+  FROM lacking l LEFT JOIN (SELECT dimension, max(surrogate_key) AS top FROM keyed GROUP BY 1) m USING (dimension)),
+moved AS (
+  SELECT u.dimension, u.old_key, k.surrogate_key AS new_key
+  FROM used u JOIN allk k ON k.dimension = u.dimension AND k.name IS NOT DISTINCT FROM u.name
+       AND k.attr_1 IS NOT DISTINCT FROM u.attr_1 AND k.attr_2 IS NOT DISTINCT FROM u.attr_2)""").replace(
+    "valid AS (SELECT * FROM judged WHERE reason IS NULL)",
+    "valid AS (SELECT * FROM judged WHERE reason IS NULL AND sale_date >= DATE '2023-01-01')")

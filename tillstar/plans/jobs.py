@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import checks, cleaning, merge, star, totals
 from tillstar.operators.components import identity_clusters
-from tillstar.plans import estimates, feed_reports, load, repair, reports
+from tillstar.plans import estimates, feed_reports, history, load, repair, reports, withdrawal
 from tillstar.schemas import STAR_TABLES
 from tillstar.session import fresh_subdir, materialize
 from tillstar.sources import csv_lines
@@ -441,6 +441,21 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.replay_quarantine(wh, feed, ["product_id", "retailer_id"])
 
 
+def landing_file_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, then withdraw the files that landed rows on the first day of a month; the facts that stay."""
+    feed = read_feed(spark, data_dir)
+    wh = load.full_refresh(spark, feed, fresh_subdir(spark, "warehouse"))
+    withdrawal.withdraw_files(wh, feed, feed.where(F.dayofmonth("loaded_at") == 1))
+    return wh.read("sales_fact")
+
+
+def warehouse_history_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed's sales from 2023 on, then take over earlier facts from the published tables; the facts added."""
+    start = dt.date(2023, 1, 1)
+    wh = load.full_refresh(spark, read_feed(spark, data_dir), fresh_subdir(spark, "warehouse"), since=start)
+    return history.import_history(wh, read_star(spark, data_dir), start, "published tables")
+
+
 def report_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store report totals for the published tables, merge the feed file by file group, and read the totals."""
     wh, feed = _published(spark, data_dir), read_feed(spark, data_dir)

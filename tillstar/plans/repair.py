@@ -13,7 +13,7 @@ from tillstar.operators.checks import run_all_checks, violation_counts
 from tillstar.operators.cleaning import clean_columns, is_malformed, reason_of, reject_code
 from tillstar.operators.merge import incremental_merge
 from tillstar.operators.star import date_rows
-from tillstar.plans.load import publish_added, stage
+from tillstar.plans.load import publish_added, record_mark, sale_month, stage
 from tillstar.schemas import CLEAN_COLUMNS, FOREIGN_KEYS, PRIMARY_KEYS, REQUIRED_COLUMNS, STAR_TABLES, TEXT_LIMITS
 from tillstar.sources.warehouse import PublishError, Warehouse, new_batch_id
 
@@ -38,7 +38,8 @@ def judged_rows(rows: DataFrame, table: str) -> DataFrame:
             .drop("_key"))
 
 
-def _set_aside(rows: DataFrame, table: str) -> DataFrame:
+def set_aside(rows: DataFrame, table: str) -> DataFrame:
+    """Judged rows that have a fault, as the warehouse keeps them."""
     values = F.to_json(F.struct(*[c for c in rows.columns if c != "fault"]))
     return rows.where("fault is not null").select(
         F.lit(table).alias("table_name"), F.col(PRIMARY_KEYS[table]).cast("string").alias("key_value"),
@@ -64,7 +65,7 @@ def repair(wh: Warehouse) -> None:
     if not any(violation_counts(run_all_checks(wh.read_all(base))).values()):
         return
     batch = new_batch_id()
-    judged = {t: stage(wh, judged_rows(rows, t), batch, t) for t, rows in wh.read_all(base).items()}
+    judged = {t: stage(wh, judged_rows(wh.read(t, base, unseen=True), t), batch, t) for t in STAR_TABLES}
     sound = {t: rows.where("fault is null").drop("fault") for t, rows in judged.items()}
     facts, lost = sound["sales_fact"], []
     for key in ("product_key", "retailer_key"):
@@ -77,7 +78,7 @@ def repair(wh: Warehouse) -> None:
     dates = _missing_keys(facts, "sale_date", sound["date_dim"], "sale_date")
     written = sound | {
         "sales_fact": facts, "date_dim": sound["date_dim"].unionByName(date_rows(dates, "_sale_date")),
-        "set_aside": reduce(DataFrame.unionByName, [_set_aside(rows, t) for t, rows in judged.items()]),
+        "set_aside": reduce(DataFrame.unionByName, [set_aside(rows, t) for t, rows in judged.items()]),
         "lost_references": reduce(DataFrame.unionByName, lost)}
     wh.write_batch(written, batch)
     left = {k: n for k, n in violation_counts(run_all_checks({t: wh.read_batch(t, batch) for t in STAR_TABLES})).items() if n}
@@ -105,5 +106,9 @@ def replay_quarantine(wh: Warehouse, feed: DataFrame, id_columns: Iterable[str])
     verdicts = judged.select("row_seq", "old_reason", "new_reason")
     still = held.join(verdicts, "row_seq", "left").where("old_reason is null or new_reason is not null").select(
         "row_seq", "src_file", "src_line", F.coalesce("new_reason", "reason").alias("reason"))
-    publish_added(wh, base, base.without(["rejected_rows"]), batch, added | {"rejected_rows": still}, "quarantine replay")
+    # A row may have landed elsewhere than the copy that was first read, so its place is noted again.
+    loaded = judged.where("new_reason is null").select(
+        "row_seq", "sale_date", record_mark().alias("record"), sale_month().alias("sale_month"))
+    publish_added(wh, base, base.without(["rejected_rows"]), batch, added | {"rejected_rows": still, "records": loaded},
+                  "quarantine replay")
     return verdicts.join(added["sales_fact"].select("row_seq", "sale_key", "product_key", "retailer_key"), "row_seq", "left")

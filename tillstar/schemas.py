@@ -82,11 +82,15 @@ WAREHOUSE_SCHEMAS = STAR_SCHEMAS | {
     "rejected_rows": _table(row_seq=_LONG, src_file=_TEXT, src_line=_INT, reason=_TEXT),
     # Landing files that loads have read.
     "merged_files": _table(src_file=_TEXT),
-    # A hash of each record that loads have read, by month of sale ("" without a date).
-    "records": _table(record=_TEXT, sale_date=T.DateType(), sale_month=_TEXT),
+    # Landing files that were withdrawn, and that later merges and reloads pass over.
+    "withdrawn_files": _table(src_file=_TEXT),
+    # A hash of each record that loads have read and where its first copy landed, by month of sale ("none" without a date).
+    "records": _table(row_seq=_LONG, record=_TEXT, sale_date=T.DateType(), sale_month=_TEXT),
     # Rows that a repair or an import took out or refused, and references that it emptied.
     "set_aside": _table(table_name=_TEXT, key_value=_TEXT, reason=_TEXT, row_json=_TEXT),
     "lost_references": _table(sale_key=_LONG, column_name=_TEXT, value=_TEXT),
+    # Facts of other warehouses that imports have judged; refused ones have no sale_key.
+    "imported_facts": _table(source=_TEXT, old_sale_key=_LONG, sale_key=_LONG),
     # Parts of the report totals, and facts that lack a dimension row so far.
     "report_totals": _table(report=_TEXT, product_name=_TEXT, month=_INT, channel=_TEXT, retailer_name=_TEXT,
                             category=_TEXT, facts=_LONG, sales=REVENUE_TYPE, sales_terms=_LONG,
@@ -94,6 +98,9 @@ WAREHOUSE_SCHEMAS = STAR_SCHEMAS | {
     "waiting_facts": SALES_FACT,
 }
 
+# Columns stored beside those that readers see: the landing number of a fact's feed row.
+UNSEEN_COLUMNS = {"sales_fact": _table(row_seq=_LONG).fields}
+
 # Dimensions first: facts refer to them.
 STAR_TABLES = ["product_dim", "retailer_dim", "date_dim", "sales_fact"]
 
