@@ -11,10 +11,15 @@ given name of the list is not found.
   core (a phone number's digits, an address in lower case, a surname), so all its
   mentions agree across documents, however they are written;
 - form: digits stay digits, vowels vowels and consonants consonants of the same
-  script and case; separators, country digits and titles stay; card numbers keep
+  case, letters of other scripts letters of their script (Latin ones where the
+  script isn't listed); separators, country digits and titles stay; card numbers keep
   a valid check digit; given names are exchanged within their gender and script;
 - distinctness: candidates are checked against each other and against all real
-  entities of the corpus, and drawn again until no two cores share one.
+  entities of the corpus, and drawn again until no two cores share one. If a kind
+  has too few values for that, the job stops with an error that names the kind.
+
+Behind a title, names in scripts without capitals are found too, but not where they
+stand alone later.
 
 A text is split at its entities and joined again with the surrogates in order,
 so nothing else in it changes. Only documents with entities are shuffled.
@@ -105,19 +110,39 @@ _BEFORE = rf"(?:{_INITIAL}|{_any_of(PARTICLES)} ){{0,4}}"
 _TITLE = rf"(?:{_any_of(TITLES)}\.?|M\.|г-н|г-жа)"
 #: Titles or a given name, and the run of capitalised words and initials behind them. A bound keeps the search shallow.
 _PERSON = (rf"(?=[\p{{Lu}}г])(?<!\p{{L}})(?:(?:{_TITLE} ){{1,4}}|{_any_of(' '.join(GIVEN_NAMES.values()))}(?:-\p{{Lu}}\p{{L}}++)? )"
-           rf"{_BEFORE}{_WORD}(?: {_BEFORE}(?!{_any_of(FUNCTION_WORDS)}(?!\p{{L}})){_WORD}){{0,8}}")
+           rf"{_BEFORE}{_WORD}(?: {_BEFORE}(?!{_any_of(FUNCTION_WORDS)}(?!\p{{L}})){_WORD}){{0,8}}"
+           rf"|(?=[\p{{Lu}}г])(?<!\p{{L}})(?:{_TITLE} ){{1,4}}(?:\p{{IsHan}}{{1,4}}|(?!\p{{IsHan}})\p{{Lo}}[\p{{Lo}}\p{{M}}]*+)")
 _BARE_NAME = rf"(?=\p{{Lu}})(?<!\p{{L}}){_WORD}"
 #: One alternative for each kind, the more specific first.
 PATTERN = "|".join((
     r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)++\p{L}{2,}+",
-    r"(?<![\p{L}\p{N}])(?:(?=[a-fA-F]*[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})|AKIA[0-9A-Z]{12,20})(?![\p{L}\p{N}])",
+    r"(?<![\p{L}\p{N}])(?:(?=[a-fA-F]*[0-9])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)|AKIA[0-9A-Z]{12,20})(?![\p{L}\p{N}])",
     r"(?<![\p{N}.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\p{N}]|\.\p{N})",
     r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\p{N})",
-    r"(?<![\p{L}\p{N}])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\p{N})",
+    r"(?<![\p{L}\p{N}])\+(?=(?:[ .-]?\d){8})\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\p{N})",
     r"(?<![\p{L}\p{N}])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\p{N})",
     _PERSON,
 ))
 _ALPHABETS = ("0123456789", "aeiouy", "bcdfghjklmnpqrstvwxz", "аеиоуыэюя", "бвгджзклмнпрстфхцчш")
+#: First and last code point of other letters' blocks, and of the letters in them to draw from.
+_BLOCKS = (
+    (0x00C0, 0x024F, 0x00E0, 0x00F6),  # Latin with accents
+    (0x1E00, 0x1EFF, 0x00E0, 0x00F6),
+    (0x0370, 0x03FF, 0x03B1, 0x03C9),  # Greek
+    (0x0400, 0x052F, 0x0430, 0x044F),  # Cyrillic
+    (0x0530, 0x058F, 0x0561, 0x0586),  # Armenian
+    (0x0590, 0x05FF, 0x05D0, 0x05EA),  # Hebrew
+    (0x0600, 0x06FF, 0x0627, 0x063A),  # Arabic
+    (0x0900, 0x097F, 0x0915, 0x0939),  # Devanagari
+    (0x0E00, 0x0E7F, 0x0E01, 0x0E2E),  # Thai
+    (0x10A0, 0x10FF, 0x10D0, 0x10F0),  # Georgian
+    (0x3040, 0x309F, 0x3042, 0x3093),  # Hiragana
+    (0x30A0, 0x30FF, 0x30A2, 0x30F3),  # Katakana
+    (0x3400, 0x9FFF, 0x4E00, 0x51FF),  # Han
+    (0xAC00, 0xD7AF, 0xAC00, 0xAFFF),  # Hangul
+)
+#: Draws after which a kind of entity counts as full: were half of its values taken, one in 2^40 would get there.
+MAX_ATTEMPTS = 40
 
 
 def _has_entities(text: Column) -> Column:
@@ -143,14 +168,22 @@ def _core(mention: Column, kind: Column) -> Column:
 
 
 def _redrawn(core: Column, noise: Column) -> Column:
-    """Each character exchanged within its alphabet and case; others stay."""
+    """Each letter and digit exchanged within its alphabet, or else its script, and case; punctuation stays."""
     def drawn(character: Column, place: Column) -> Column:
         value = F.conv(F.substring(noise, F.pmod(place * 3, F.lit(126)) + 1, F.lit(3)), 16, 10).cast("int")
-        small, result = F.lower(character), character
-        for letters in _ALPHABETS:
+        small = F.lower(character)
+        code = F.ascii(small)
+
+        def one_of(letters: str) -> Column:
             one = F.substring(F.lit(letters), F.pmod(value, F.lit(len(letters))) + 1, F.lit(1))
-            result = F.when(F.lit(letters).contains(small), F.when(small == character, one).otherwise(F.upper(one))) \
-                .otherwise(result)
+            return F.when(small == character, one).otherwise(F.upper(one))
+
+        other = F.when(code < 128, character)
+        for low, high, first, last in _BLOCKS:
+            other = other.when(code.between(low, high), one_of("".join(map(chr, range(first, last + 1)))))
+        result = other.otherwise(F.when(character.rlike(r"\p{L}"), one_of("aeiou")).otherwise(character))
+        for letters in _ALPHABETS:
+            result = F.when(F.lit(letters).contains(small), one_of(letters)).otherwise(result)
         return result
 
     return F.array_join(F.transform(F.split(core, ""), drawn), "")
@@ -170,13 +203,13 @@ def _with_check_digit(digits: Column) -> Column:
 def _candidate(key: str, kind: Column, core: Column, attempt: Column) -> Column:
     """A core of the same form from a keyed hash; later attempts give names and addresses more letters."""
     noise = F.sha2(F.concat_ws("|", F.lit(key), kind, core, attempt.cast("string")), 512)
-    longer = _redrawn(F.concat(core, F.repeat(F.lit("na"), attempt)), noise)
-    first = F.left(core, F.lit(1))
+    longer = _redrawn(F.concat(core, F.repeat(F.right(core, F.lit(2)), attempt)), noise)
+    first = F.left(F.when(attempt < 4, core).otherwise(_redrawn(core, F.reverse(noise))), F.lit(1))
     number = F.concat(first, F.substr(_redrawn(core, noise), F.lit(2)))
     # 240.0.0.0 and above belong to no host, and the top-level domain "example" to no mailbox.
     octets = [F.conv(F.substring(noise, 1 + 4 * i, 4), 16, 10).cast("int") % n + 256 - n
               for i, n in enumerate((16, 256, 256, 256))]
-    token = F.left(noise, F.length(core) - F.when(core.startswith("AKIA"), 4).otherwise(0))
+    token = F.rpad(noise, F.length(core) - F.when(core.startswith("AKIA"), 4).otherwise(0), noise)
     address = F.concat(F.repeat(F.lit("na"), attempt), F.regexp_replace(core, r"\.[^.]*$", ""))
     return (F.when(kind == "email", F.concat(_redrawn(address, noise), F.lit(".example")))
             .when(kind == "ip", F.concat_ws(".", *(o.cast("string") for o in octets)))
@@ -192,7 +225,7 @@ def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
     drawn = stored(real.withColumn("attempt", F.lit(0)).withColumn(
         "surrogate", _candidate(key, kind, core, F.col("attempt"))), "surrogates")
     rival = Window.partitionBy("kind", "surrogate").orderBy("attempt", "core")
-    while True:
+    for _ in range(MAX_ATTEMPTS):
         checked = (drawn.withColumn("_rank", F.row_number().over(rival))
                    .join(real.select("kind", F.col("core").alias("surrogate"), F.lit(True).alias("_real")),
                          ["kind", "surrogate"], "left")
@@ -203,6 +236,9 @@ def _distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
         drawn = stored(checked.select("kind", "core", attempt.alias("attempt"), F.when(
             F.col("_again"), _candidate(key, kind, core, attempt)).otherwise(F.col("surrogate")).alias("surrogate")),
             "surrogates")
+    full = drawn.where(F.col("attempt") == MAX_ATTEMPTS).select("kind", F.length("core").alias("length")).first()
+    raise ValueError(f"too many different values of kind {full['kind']} with {full['length']} characters: "
+                     "no free surrogates are left for them")
 
 
 def _given_names(key: str) -> Column:
@@ -270,13 +306,17 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     """`docs` with surrogates in its text, and `n_surrogates`, the number of replaced mentions.
 
     Every row is kept. Texts that are null, empty or without entities stay as
-    they are with n_surrogates 0. An existing column n_surrogates is replaced.
+    they are with n_surrogates 0. An existing column n_surrogates is replaced;
+    other columns may have any name.
     The same key gives the same surrogates for the same corpus.
     """
     docs = docs.drop("n_surrogates")
     text = F.col(text_col)
     has_any = _has_entities(text)
-    found = docs.where(has_any).withColumn("_found", F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)))
+    others = [c for c in docs.columns if c != text_col]
+    row = F.struct(*(F.col(f"`{c}`") for c in others)) if others else F.lit(None)
+    found = docs.where(has_any).select(row.alias("_row"), text.alias("_text"),
+                                       F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)).alias("_found"))
 
     # Copies have equal lists of mentions: each list is worked out once.
     lists = stored(found.select("_found").distinct().withColumn("_list", F.monotonically_increasing_id()), "mentions")
@@ -295,11 +335,12 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
                                           F.sort_array(F.array_distinct(F.flatten(F.collect_list("names")))).alias("_names"))
                     .join(lists, "_list").select("_found", "_new", "_names"))
 
-    between = F.transform(F.split(text, PATTERN, -1), lambda piece: F.when(
+    between = F.transform(F.split("_text", PATTERN, -1), lambda piece: F.when(
         F.size("_names") > 0, _without_bare_names(piece, F.col("_names"))).otherwise(
         F.struct(piece.alias("text"), F.lit(0).alias("n"))))
     joined = F.array_join(F.zip_with("_between.text", "_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     count = F.aggregate("_between.n", F.size("_new").cast("long"), lambda a, b: a + b)
-    changed = found.join(replacements, "_found").withColumn("_between", between).withColumn("n_surrogates", count) \
-        .withColumn(text_col, joined).select(*docs.columns, "n_surrogates")
+    changed = found.join(replacements, "_found").withColumn("_between", between).select(
+        *(joined.alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns),
+        count.alias("n_surrogates"))
     return docs.where(~has_any).withColumn("n_surrogates", F.lit(0).cast("long")).unionByName(changed)
