@@ -131,3 +131,17 @@ def test_hot_group_of_copies_collapses_to_one_row(spark):
     assert len(firsts) == 401 and firsts["1"] == 1
     outcomes = cleaning.feed_outcomes(feed, "src_file").collect()[0]
     assert (outcomes.raw, outcomes.valid, outcomes.copies) == (600, 401, 199)
+
+
+def test_facts_are_numbered_without_their_texts(spark, monkeypatch):
+    sorted_columns = []
+
+    def noted(df, order_cols, *args, **options):
+        sorted_columns.append(set(df.columns))
+        return number_rows(df, order_cols, *args, **options)
+
+    monkeypatch.setattr(star, "number_rows", noted)
+    valid = cleaning.valid_rows(feed_rows(spark, TIES))
+    facts = star.build_star(valid, stored=False)["sales_fact"].orderBy("sale_key").collect()
+    assert [(r.sale_key, r.row_seq) for r in facts] == [(1, 1), (2, 3), (3, 4), (4, 5)]
+    assert not sorted_columns[-1] & {"product_name", "brand", "category", "retailer_name", "channel", "location"}
