@@ -63,11 +63,11 @@ def new_facts(valid: DataFrame, merged_products: DataFrame, merged_retailers: Da
     """Fact rows for the valid rows with their landing number, keyed after the existing facts."""
     pmap = key_map(merged_products, ["name", "brand", "category"], "product_key")
     rmap = key_map(merged_retailers, ["name", "channel", "location"], "retailer_key")
-    facts = next_keys(valid.select("row_seq", *[f for f, _ in PRODUCT_ATTRS + RETAILER_ATTRS],
-                                    "sale_date", "quantity", "price"),
-                       "row_seq", "sale_key", sales_fact)
-    facts = attach_key(facts, pmap, PRODUCT_ATTRS, "product_key")
+    facts = attach_key(valid, pmap, PRODUCT_ATTRS, "product_key")
     facts = attach_key(facts, rmap, RETAILER_ATTRS, "retailer_key")
+    # Numbered last, so that no texts are stored and sorted.
+    facts = next_keys(facts.select("row_seq", "product_key", "retailer_key", "sale_date", "quantity", "price"),
+                      "row_seq", "sale_key", sales_fact)
     return facts.select("sale_key", "product_key", "retailer_key", "sale_date", "quantity", "price", "row_seq")
 
 
