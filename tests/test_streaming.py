@@ -63,3 +63,17 @@ def test_watermark_drops_days_already_closed(spark, tmp_path):
     closed = {(r.sale_date.day, r.total_sales) for r in spark.read.parquet(out).collect()}
     assert (1, 5) in closed and (20, 5) in closed  # the late copy of March 1st is dropped
     assert all(total == 5 for _, total in closed)
+
+
+def test_state_has_few_parts(spark, tmp_path, monkeypatch):
+    # Made-up sales.
+    monkeypatch.setattr(feed_stream, "STATE_PARTITIONS", 2)
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    rows = [(str(i), "10", "Pen", "B1", "Office", "7", "Shop", f"Channel {i}", "", "1", "5.00", "01-03-23") for i in range(9)]
+    feed_rows(spark, rows).write.parquet(landing)
+    own = spark.conf.get("spark.sql.shuffle.partitions")
+    feed_stream.run_feed_stream(spark, landing, out, ckpt)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == own
+    parts = {f.name for f in (tmp_path / "ckpt/first_copies/state/0").iterdir() if f.name.isdigit()}
+    assert parts == {"0", "1"}
+    assert feed_stream.streamed_monthly_revenue(spark, out).count() == 9
