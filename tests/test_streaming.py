@@ -65,7 +65,7 @@ def test_watermark_drops_days_already_closed(spark, tmp_path):
     assert all(total == 5 for _, total in closed)
 
 
-def test_state_has_few_parts(spark, tmp_path, monkeypatch):
+def test_small_totals_take_one_file_and_state_few_parts(spark, tmp_path, monkeypatch):
     # Made-up sales.
     monkeypatch.setattr(feed_stream, "STATE_PARTITIONS", 2)
     landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
@@ -76,4 +76,5 @@ def test_state_has_few_parts(spark, tmp_path, monkeypatch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == own
     parts = {f.name for f in (tmp_path / "ckpt/first_copies/state/0").iterdir() if f.name.isdigit()}
     assert parts == {"0", "1"}
+    assert len(list((tmp_path / "out/monthly").glob("batch_id=0/part-*"))) == 1
     assert feed_stream.streamed_monthly_revenue(spark, out).count() == 9
