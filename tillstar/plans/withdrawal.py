@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.cleaning import clean_columns, is_malformed
-from tillstar.plans.load import publish_added, record_mark, sale_month, stage
+from tillstar.operators.cleaning import clean_columns, is_malformed, record_mark, short_mark
+from tillstar.plans.load import known_records, on_days, publish_added, stage
 from tillstar.schemas import STAR_TABLES
 from tillstar.sources.warehouse import Warehouse, new_batch_id
 
 
-def _among(column: str, values: Iterable) -> str:
-    """A condition that reaches the Parquet scan; `values` hold no quotes."""
-    listed = ", ".join(f"DATE'{v}'" if isinstance(v, dt.date) else f"'{v}'" for v in sorted(values))
-    return f"{column} in ({listed})" if listed else "false"
+def _days(rows: DataFrame) -> str:
+    """The condition that a row is dated as one of `rows`: days are few, however many sales there are."""
+    return on_days(r[0] for r in rows.select("sale_date").distinct().collect())
+
+
+def _marked(feed: DataFrame) -> DataFrame:
+    """Where well-formed rows landed, with their dates and marks."""
+    cleaned = clean_columns(feed.where(~is_malformed()))
+    return cleaned.select("row_seq", "src_file", "src_line", "sale_date",
+                          short_mark(record_mark()).alias("mark"))
 
 
 def withdraw_files(wh: Warehouse, feed: DataFrame, files: DataFrame) -> None:
@@ -38,32 +41,27 @@ def withdraw_files(wh: Warehouse, feed: DataFrame, files: DataFrame) -> None:
     new = stage(wh, files.select("src_file").distinct().join(earlier, "src_file", "left_anti"), batch, "files")
     if new.isEmpty():
         return
-    rows = clean_columns(feed.where(~is_malformed())).select(
-        "row_seq", "src_file", "src_line", record_mark().alias("record"), sale_month().alias("sale_month"))
-    withdrawn = stage(wh, rows.join(new, "src_file", "left_semi"), batch, "withdrawn_rows")
-    records = withdrawn.select("record", "sale_month").distinct()
-    # Where the first copy of each of these records lies from now on, if there is one.
-    places = stage(wh, rows.join(new.unionByName(earlier), "src_file", "left_anti").join(records, "record", "left_semi")
-                   .groupBy("record").agg(F.min(F.struct("row_seq", "src_file", "src_line")).alias("place")), batch, "places")
-    lost = stage(wh, records.join(places, "record", "left_anti"), batch, "lost_records")
-
-    # Months and days are few, however many sales are lost.
-    in_months = _among("sale_month", [r[0] for r in lost.select("sale_month").distinct().collect()])
-    known = wh.read("records", base).where(in_months)
-    lost_sales = stage(wh, known.join(lost.select("record"), "record", "left_semi").select("row_seq", "sale_date"),
-                       batch, "lost_sales")
+    withdrawn = stage(wh, _marked(feed.join(new, "src_file", "left_semi")), batch, "withdrawn_rows")
+    records = withdrawn.select("mark", "sale_date").distinct()
+    # Where the first copy of each of these records lies from now on, if there is one. Copies agree on the date.
+    # Inner joins with distinct marks: Spark would move semi joins below the marks, and then move whole rows.
+    places = stage(wh, _marked(feed.join(new.unionByName(earlier), "src_file", "left_anti")).where(_days(withdrawn))
+                   .join(records.select("mark"), "mark")
+                   .groupBy("mark").agg(F.min(F.struct("row_seq", "src_file", "src_line")).alias("place")), batch, "places")
+    lost = stage(wh, records.join(places, "mark", "left_anti"), batch, "lost_records")
+    lost_sales = stage(wh, known_records(wh, base, _days(lost)).join(lost.select("mark"), "mark")
+                       .select("row_seq", "sale_date"), batch, "lost_sales")
     facts = wh.read("sales_fact", base, unseen=True)
-    in_days = _among("sale_date", [r[0] for r in lost_sales.select("sale_date").distinct().collect() if r[0]])
+    in_days = _days(lost_sales.where("sale_date is not null"))
 
     refused = wh.read("rejected_rows", base)
     moved = (refused.join(new, "src_file", "left_semi").select("row_seq", "reason")
-             .join(withdrawn.select("row_seq", "record"), "row_seq").join(places, "record").select("place.*", "reason"))
+             .join(withdrawn.select("row_seq", "mark"), "row_seq").join(places, "mark").select("place.*", "reason"))
     kept = base.keeping("sales_fact", f"sale_date is null or not {in_days}") \
-        .keeping("waiting_facts", f"sale_date is null or not {in_days}") \
-        .keeping("records", f"not {in_months}").without(["rejected_rows"])
+        .keeping("waiting_facts", f"sale_date is null or not {in_days}").without(["rejected_rows"])
     added = {t: wh.read(t, base).limit(0) for t in STAR_TABLES} | {
         "sales_fact": facts.where(in_days).join(lost_sales.select("row_seq"), "row_seq", "left_anti"),
-        "records": known.join(lost.select("record"), "record", "left_anti"),
+        "forgotten_records": lost_sales.select("row_seq"),
         "rejected_rows": refused.join(new, "src_file", "left_anti").unionByName(moved),
         "withdrawn_files": new}
     publish_added(wh, base, kept, batch, added, "withdrawal", facts.where(in_days).drop("row_seq"))
