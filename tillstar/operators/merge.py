@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.sequence import number_rows
 from tillstar.operators.star import attach_key, date_rows, key_map, null_safe_match
+from tillstar.session import store_small
 
 PRODUCT_ATTRS = [("product_name", "name"), ("brand", "brand"), ("category", "category")]
 RETAILER_ATTRS = [("retailer_name", "name"), ("channel", "channel"), ("location", "location")]
 
 
-def next_keys(df: DataFrame, order_col: str, key_col: str, existing_keys: DataFrame) -> DataFrame:
-    """Number rows after the largest existing key (a scalar subquery, no collect)."""
-    numbered = number_rows(df, [order_col], "_rank")
+def next_keys(df: DataFrame, order_col: str, key_col: str, existing_keys: DataFrame,
+              keys: DataFrame | None = None) -> DataFrame:
+    """Number rows after the largest existing key (a scalar subquery, no collect); `keys` as for `number_rows`."""
+    numbered = number_rows(df, [order_col], "_rank", keys=keys)
     top = existing_keys.select(F.coalesce(F.max(key_col), F.lit(0)).cast("bigint")).scalar()
     return numbered.withColumn(key_col, F.col("_rank") + top).drop("_rank")
 
@@ -67,17 +69,17 @@ def new_facts(valid: DataFrame, merged_products: DataFrame, merged_retailers: Da
     facts = attach_key(facts, rmap, RETAILER_ATTRS, "retailer_key")
     # Numbered last, so that no texts are stored and sorted.
     facts = next_keys(facts.select("row_seq", "product_key", "retailer_key", "sale_date", "quantity", "price"),
-                      "row_seq", "sale_key", sales_fact)
+                      "row_seq", "sale_key", sales_fact, keys=valid.select("row_seq"))
     return facts.select("sale_key", "product_key", "retailer_key", "sale_date", "quantity", "price", "row_seq")
 
 
 def incremental_merge(star: dict[str, DataFrame], valid: DataFrame) -> dict[str, DataFrame]:
-    """Rows to append to each table so the warehouse absorbs the valid rows.
+    """Rows to append to each table so the warehouse absorbs the valid rows, which the caller has stored.
 
     Dimensions come first (facts look their keys up in the merged ones).
     """
-    added_products = new_dimension_rows(star["product_dim"], valid, "product_key", PRODUCT_ATTRS)
-    added_retailers = new_dimension_rows(star["retailer_dim"], valid, "retailer_key", RETAILER_ATTRS)
+    added_products = store_small(new_dimension_rows(star["product_dim"], valid, "product_key", PRODUCT_ATTRS))
+    added_retailers = store_small(new_dimension_rows(star["retailer_dim"], valid, "retailer_key", RETAILER_ATTRS))
     products = star["product_dim"].unionByName(added_products)
     retailers = star["retailer_dim"].unionByName(added_retailers)
     return {
